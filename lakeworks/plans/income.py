@@ -264,3 +264,103 @@ def zip_by_position(spark: SparkSession, root: str) -> DataFrame:
     )
     paired = zip_rows(statements, dates, ["company", "year"], ["draw_key"])
     return paired.select("row_idx", "company", "year", "revenue_raw", "statement_date")
+
+
+CLEAN_INCOME_SQL = """
+WITH d AS (SELECT DISTINCT row_id, company, year, revenue, net_income, created_at FROM income_extract),
+t AS (
+  SELECT upper(trim(company)) AS company,
+         CASE WHEN regexp_full_match(year, '[0-9]+') THEN try_cast(year AS INTEGER) END AS year,
+         try_cast(replace(revenue, ',', '') AS DECIMAL(18,2)) AS revenue_raw,
+         try_cast(replace(net_income, ',', '') AS DECIMAL(18,2)) AS net_income_raw,
+         try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
+         row_id
+  FROM d
+)
+SELECT company, year, revenue_raw, net_income_raw, created_at, row_id FROM t
+WHERE company IS NOT NULL AND company <> '' AND year IS NOT NULL AND revenue_raw IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY company, year ORDER BY created_at DESC NULLS LAST, row_id DESC) = 1
+"""
+
+INCOME_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT row_id, company, year, revenue, net_income, created_at,
+         CASE WHEN company IS NULL OR trim(company) = '' THEN 'no_company'
+              WHEN year IS NULL OR NOT regexp_full_match(year, '[0-9]+') THEN 'bad_year'
+              WHEN try_cast(replace(revenue, ',', '') AS DECIMAL(18,2)) IS NULL THEN 'bad_revenue' END AS reason
+  FROM (SELECT DISTINCT row_id, company, year, revenue, net_income, created_at FROM income_extract)
+) WHERE reason IS NOT NULL
+"""
+
+_COMPANY_REVENUE_SQL = f"""
+c AS ({CLEAN_INCOME_SQL}),
+r AS (SELECT company, year, CAST(revenue_raw * 100000 AS DECIMAL(18,2)) AS total_revenue FROM c)
+"""
+
+REVENUE_GROWTH_SQL = f"""
+WITH {_COMPANY_REVENUE_SQL}
+SELECT a.company, a.year, a.total_revenue,
+       CASE WHEN b.total_revenue IS NULL OR b.total_revenue = 0 THEN NULL
+            ELSE CAST(a.total_revenue - b.total_revenue AS DOUBLE) / CAST(b.total_revenue AS DOUBLE) * 100 END
+         AS yoy_change_pct
+FROM r a LEFT JOIN r b ON a.company = b.company AND b.year = a.year - 1
+"""
+
+REVENUE_GROWTH_PREVIOUS_SQL = f"""
+WITH {_COMPANY_REVENUE_SQL}
+SELECT a.company, a.year, a.total_revenue,
+       CASE WHEN a.year = (SELECT max(year) FROM r) THEN 0.0
+            WHEN b.total_revenue IS NULL OR a.total_revenue = 0 THEN NULL
+            ELSE CAST(b.total_revenue - a.total_revenue AS DOUBLE) / CAST(a.total_revenue AS DOUBLE) * 100 END
+         AS yoy_change_pct
+FROM r a LEFT JOIN r b ON a.company = b.company AND b.year = a.year + 1
+"""
+
+SECTOR_REVENUE_SHARE_SQL = f"""
+WITH {_COMPANY_REVENUE_SQL},
+s AS (
+  SELECT r.year, k.sector_name, CAST(sum(r.total_revenue) AS DECIMAL(18,2)) AS revenue_sum,
+         count(DISTINCT r.company) AS n_companies
+  FROM r JOIN companies k ON k.ticker = r.company WHERE k.sector_name IS NOT NULL GROUP BY ALL
+)
+SELECT year, sector_name, revenue_sum,
+       CAST(revenue_sum AS DOUBLE) / CAST(sum(revenue_sum) OVER (PARTITION BY year) AS DOUBLE) AS share, n_companies
+FROM s
+"""
+
+TOP_COMPANIES_BY_REVENUE_SQL = f"""
+WITH {_COMPANY_REVENUE_SQL}
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY total_revenue DESC, company) AS INTEGER) AS rank,
+       company, total_revenue AS revenue
+FROM r QUALIFY rank <= 5
+"""
+
+
+def _u_sql(salt: str) -> str:
+    return f"(('0x' || substr(md5('42|{salt}|' || row_id), 1, 8))::UBIGINT / 4294967296.0)"
+
+
+INCOME_STATEMENT_SQL = f"""
+WITH c AS ({CLEAN_INCOME_SQL}),
+l1 AS (
+  SELECT company, year, row_id, CAST(revenue_raw * 100000 AS DECIMAL(18,2)) AS revenue,
+         TRY_CAST(net_income_raw * 1000000 AS DECIMAL(18,2)) AS net_income,
+         {_u_sql('cogs')} AS u1, {_u_sql('expenses')} AS u2, {_u_sql('interest')} AS u3, {_u_sql('date')} AS u4
+  FROM c
+),
+l2 AS (
+  SELECT *, CAST(CAST(revenue AS DOUBLE) * 0.03 * u1 AS DECIMAL(18,2)) AS cogs,
+            CAST(CAST(revenue AS DOUBLE) * 0.05 * u2 AS DECIMAL(18,2)) AS expenses,
+            CAST(CAST(revenue AS DOUBLE) * 0.01 * 0.26 * u3 AS DECIMAL(18,2)) AS interest
+  FROM l1
+),
+l3 AS (SELECT *, revenue - cogs AS gross_profit, revenue - (cogs + expenses + interest) AS ebt FROM l2),
+l4 AS (SELECT *, gross_profit - expenses AS ebit, CAST(ebt * 0.15 AS DECIMAL(18,2)) AS tax FROM l3)
+SELECT company, year, revenue, net_income,
+       CASE WHEN revenue = 0 THEN NULL ELSE CAST(CAST(net_income AS DECIMAL(38,10)) * 100 / revenue AS DECIMAL(18,2)) END AS net_margin,
+       cogs, gross_profit, expenses, ebit, interest, ebt,
+       CASE WHEN revenue = 0 THEN NULL ELSE CAST(CAST(revenue - cogs AS DECIMAL(38,10)) * 100 / revenue AS DECIMAL(18,2)) END AS gross_margin,
+       tax, CAST(ebit - interest - tax AS DECIMAL(18,2)) AS net_profit, k.sector_name AS sector,
+       CAST(make_date(year, 1, 1) + CAST(floor(u4 * dayofyear(make_date(year, 12, 31))) AS INTEGER) AS DATE) AS statement_date
+FROM l4 LEFT JOIN companies k ON k.ticker = l4.company
+"""
