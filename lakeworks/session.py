@@ -9,8 +9,10 @@ gets a private temporary folder, as in tests.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +79,33 @@ def lake_root(spark: SparkSession) -> str:
 def zone_path(spark: SparkSession, zone: str, dataset: str, lake: str | None = None) -> str:
     """Path of ``dataset`` inside ``zone`` (raw, transformation, production, models...)."""
     return posixpath.join(lake or lake_root(spark), zone, dataset)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lakeworks`` importable by Python workers, once per application.
+
+    Operators that run Python on executors (Arrow-batched maps) call this.  The
+    package's source files are zipped and handed to ``addPyFile``, which Spark
+    distributes to every executor.  Set ``lakeworks.ship_package=false`` when
+    the package is installed on the cluster already.
+    """
+    sc = spark.sparkContext
+    if spark.conf.get("lakeworks.ship_package", "true").lower() == "false":
+        return
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="lakeworks-pyfiles-"), "lakeworks.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
