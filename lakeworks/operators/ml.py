@@ -238,3 +238,30 @@ def binary_log_loss(df: DataFrame, label: str, p: str, by: list[str], eps: float
     y = F.col(label).cast("double")
     loss = -(y * F.log(clipped) + (1.0 - y) * F.log(1.0 - clipped))
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_images"), F.avg(loss).alias("log_loss"))
+
+
+def batch_infer(
+    df: DataFrame,
+    col: str,
+    make_predict_fn,
+    return_type,
+    input_shape: list[int],
+    out: str = "prediction",
+    batch_size: int = 64,
+) -> DataFrame:
+    """Apply a caller-supplied model to a tensor column in Arrow batches.
+
+    ``make_predict_fn`` runs once per Python worker and returns a function
+    from a ``(batch, *input_shape)`` NumPy array to a batch of outputs (see
+    ``pyspark.ml.functions.predict_batch_udf``).  Latent vectors to images,
+    or images to scores, depending on the model.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+
+    from lakeworks.session import ship_package
+
+    ship_package(df.sparkSession)
+    infer = predict_batch_udf(
+        make_predict_fn, return_type=return_type, batch_size=batch_size, input_tensor_shapes=[input_shape]
+    )
+    return df.withColumn(out, infer(F.col(col)))
