@@ -192,3 +192,36 @@ def normalize_pixels(images: DataFrame, keep_channel: int | None = None) -> Data
     return images.select(
         "image_id", "height", "width", "n_channels", F.transform("pixels", scale).alias("values")
     )
+
+
+def convolve(pixels: DataFrame, kernel: list[list[float]], value: str = "v", name: str = "out") -> DataFrame:
+    """Cross-correlation (no flip) of a pixel table ``(image_id, y, x, value)`` with a
+    square m x m kernel, without padding: each side shrinks by m - 1.
+
+    Every pixel is exploded into its m^2 weighted contributions, keyed by the
+    output position it feeds, and summed by a group-by.  An image's pixels come
+    from one scan partition, so the partial aggregate collapses the m^2
+    contributions map-side and only one row per output pixel is shuffled.  This
+    path lets a single raster larger than one task be spread over the cluster.
+    """
+    m = len(kernel)
+    taps = F.array(
+        *[
+            F.struct(F.lit(i).alias("dy"), F.lit(j).alias("dx"), F.lit(float(kernel[i][j])).alias("w"))
+            for i in range(m)
+            for j in range(m)
+        ]
+    )
+    dims = pixels.groupBy("image_id").agg((F.max("y") + 1).alias("_h"), (F.max("x") + 1).alias("_w"))
+    spread_px = pixels.select("image_id", "y", "x", F.col(value).cast("double").alias("_v"), F.explode(taps).alias("_t"))
+    contrib = spread_px.select(
+        "image_id",
+        (F.col("y") - F.col("_t.dy")).alias("y"),
+        (F.col("x") - F.col("_t.dx")).alias("x"),
+        (F.col("_v") * F.col("_t.w")).alias("_p"),
+    ).where((F.col("y") >= 0) & (F.col("x") >= 0))
+    summed = contrib.groupBy("image_id", "y", "x").agg(F.sum("_p").alias(name), F.count(F.lit(1)).alias("_n"))
+    inside = summed.join(dims, on="image_id", how="inner").where(
+        (F.col("_n") == m * m) & (F.col("y") <= F.col("_h") - m) & (F.col("x") <= F.col("_w") - m)
+    )
+    return inside.select("image_id", "y", "x", name)

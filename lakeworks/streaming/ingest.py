@@ -30,15 +30,24 @@ def ingest_drops(
     transform: Callable[[DataFrame], DataFrame],
     partition_by: list[str],
     files_per_batch: int | None = None,
+    cluster: bool = False,
+    writers: int | None = None,
 ) -> None:
     """Process every drop that has arrived in ``landing`` since the last run, once.
 
     The checkpoint lives at ``<sink>/_checkpoint`` so it moves with the sink.
+    With ``cluster`` each micro-batch is hash-partitioned on the sink's
+    partition columns first, so every partition value is written by one task
+    (one file per value and batch instead of one per value and input split),
+    spread over ``writers`` tasks (default: four per core).
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = transform(reader.parquet(landing))
+    if cluster:
+        n = writers or 4 * spark.sparkContext.defaultParallelism
+        stream = stream.repartition(n, *partition_by)
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", posixpath.join(sink, "_checkpoint"))
@@ -80,5 +89,5 @@ def ingest_quotes(spark: SparkSession, landing: str, sink: str) -> DataFrame:
     Late bars are kept in the drop where they land.  Returns the sink's
     committed rows.
     """
-    ingest_drops(spark, landing, QUOTE_SCHEMA, sink, _with_landing_day, ["ingest_date"])
+    ingest_drops(spark, landing, QUOTE_SCHEMA, sink, _with_landing_day, ["ingest_date"], cluster=True)
     return spark.read.parquet(sink)
