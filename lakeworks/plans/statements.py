@@ -281,3 +281,96 @@ def financial_summary(spark: SparkSession, root: str, lake: str | None = None) -
     path = zone_path(spark, "production", "financial_summary", lake)
     write_parquet(build_summary(clean, yearly), path)
     return spark.read.parquet(path)
+
+
+CLASSIFY_RESPONSES_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN http_status <> 200 THEN 'http_error'
+                 WHEN body IS NULL OR trim(body) = '' OR NOT json_valid(trim(body)) THEN 'bad_json'
+                 WHEN json_type(trim(body)) <> 'ARRAY' THEN 'not_a_list'
+                 WHEN json_array_length(trim(body)) = 0 THEN 'empty' ELSE 'ok' END AS outcome
+  FROM api_responses
+)
+SELECT response_id, symbol, ingest_date, http_status, outcome,
+       CASE WHEN outcome IN ('ok', 'empty') THEN CAST(json_array_length(trim(body)) AS INTEGER) END AS n_statements
+FROM t
+"""
+
+
+def _text(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN {doc} ->> '{path}' END"
+
+
+def _integer(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') THEN CAST({doc} ->> '{path}' AS BIGINT) END"
+
+
+CURRENT_STATEMENTS_SQL = f"""
+r AS (
+  SELECT response_id, ingest_date, requested_at, trim(body) AS body FROM api_responses
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(trim(body)) AND json_type(trim(body)) = 'ARRAY'
+),
+e AS (
+  SELECT r.response_id, r.ingest_date, r.requested_at, CAST(k.key AS INTEGER) AS element_pos, k.value AS e
+  FROM r, json_each(r.body) k WHERE json_type(k.value) = 'OBJECT'
+),
+l AS (
+  SELECT response_id, ingest_date, requested_at, element_pos,
+         {_text('e', '$.symbol')} AS symbol, {_text('e', '$.date')} AS date, {_text('e', '$.Year')} AS year,
+         {_text('e', '$.period')} AS period, {_integer('e', '$.revenue')} AS revenue,
+         {_integer('e', '$.netIncome')} AS net_income,
+         CASE WHEN json_type(e, '$.eps') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(e ->> '$.eps' AS DOUBLE) END AS eps,
+         {_text('e', '$.currency')} AS currency,
+         CASE WHEN json_type(e, '$.filing') = 'OBJECT' THEN e -> '$.filing' END AS filing,
+         CASE WHEN json_type(e, '$.segments') = 'ARRAY' THEN e -> '$.segments' END AS segments
+  FROM e
+),
+c AS (
+  SELECT upper(trim(symbol)) AS symbol,
+         CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END
+           AS fiscal_date,
+         CASE WHEN regexp_full_match(year, '-?[0-9]+') THEN try_cast(year AS INTEGER) END AS calendar_year,
+         period, revenue, net_income, eps, currency, filing, segments, requested_at, response_id, element_pos
+  FROM l
+),
+cur AS (
+  SELECT * FROM c WHERE symbol IS NOT NULL AND symbol <> '' AND fiscal_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, fiscal_date ORDER BY requested_at DESC, response_id DESC, element_pos) = 1
+),
+f AS (
+  SELECT *, {_text('filing', '$.filed')} AS filing_filed, {_text('filing', '$.accepted')} AS filing_accepted,
+            {_text('filing', '$.url')} AS filing_url
+  FROM cur
+)
+"""
+
+FLATTEN_STATEMENTS_SQL = f"""
+WITH {CURRENT_STATEMENTS_SQL},
+s AS (SELECT f.*, k.value AS seg FROM f, json_each(f.segments) k)
+SELECT symbol, fiscal_date, calendar_year, period, revenue, net_income, eps, currency, requested_at, response_id,
+       filing_filed, filing_accepted, filing_url, {_text('seg', '$.name')} AS segments_name,
+       {_integer('seg', '$.revenue')} AS segments_revenue
+FROM s
+"""
+
+
+def _financial_summary_sql() -> str:
+    from lakeworks.plans.prices import YEARLY_PRICES_SQL
+
+    return f"""
+WITH {CURRENT_STATEMENTS_SQL},
+s AS (
+  SELECT f.*, k.value AS seg FROM f, json_each(f.segments) k
+  UNION ALL
+  SELECT f.*, NULL AS seg FROM f WHERE segments IS NULL OR json_array_length(segments) = 0
+),
+p AS ({YEARLY_PRICES_SQL})
+SELECT s.symbol, s.fiscal_date, s.calendar_year, s.revenue, s.net_income, s.eps, s.currency,
+       s.filing_filed, s.filing_accepted, s.filing_url, {_text('s.seg', '$.name')} AS segments_name,
+       {_integer('s.seg', '$.revenue')} AS segments_revenue, p.open, p.close, p.volume,
+       CASE WHEN s.eps IS NULL OR s.eps = 0 OR p.close IS NULL THEN NULL ELSE p.close / s.eps END AS pe_ratio
+FROM s LEFT JOIN p ON p.company = s.symbol AND p.year = s.calendar_year
+"""
+
+
+FINANCIAL_SUMMARY_SQL = _financial_summary_sql()
