@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.colutil import as_col
 
-# Ticker to sector lookup used by the statement wrangler: ten tickers, five sectors.
+# Fixed ticker to sector lookup: ten tickers, five sectors.
 TICKER_SECTORS = {
     "NFLX": "Entertainment",
     "TSLA": "Automotive Technology",

@@ -253,8 +253,8 @@ def zip_by_position(spark: SparkSession, root: str) -> DataFrame:
     """Pair the n-th cleaned income row (by company, year) with the n-th separately drawn date.
 
     The statement dates are drawn on their own table, one per cleaned row in
-    ``row_id`` order, and attached purely by position, as the wrangler pairs
-    statements with dates.
+    ``row_id`` order, and attached purely by position: the n-th statement in
+    company and year order gets the n-th drawn date.
     """
     clean = clean_income(read_table(spark, root, "income_extract"))
     statements = clean.select("company", "year", "revenue_raw")

@@ -141,8 +141,11 @@ def land_statements(spark: SparkSession, responses: DataFrame, path: str) -> Non
 
     Dynamic partition overwrite replaces exactly the days present in
     ``responses``, so landing a day again is idempotent and other days stay.
+    Rows are clustered by day over a fixed number of writer tasks first, so
+    each day is one file written in parallel with the others.
     """
-    parsed = parse_statements(responses)
+    writers = 4 * spark.sparkContext.defaultParallelism
+    parsed = parse_statements(responses).repartition(writers, "ingest_date")
     (
         parsed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
