@@ -117,7 +117,11 @@ def forest_pipeline(
     min_per_leaf: int = 1,
     seed: int = 42,
 ) -> Pipeline:
-    """Vector assembly plus a random forest classifier (square-root feature subsets)."""
+    """Vector assembly plus a random forest classifier (square-root feature subsets).
+
+    Node statistics get 1 GB per executor and node ids are cached between
+    levels, so deep trees take fewer passes over the training data.
+    """
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -127,6 +131,8 @@ def forest_pipeline(
         minInstancesPerNode=min_per_leaf,
         featureSubsetStrategy="sqrt",
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
 
