@@ -127,3 +127,20 @@ def detect_edges(
         decode="gray",
     )
     return maps.select("image_id", class_label("origin").alias("label"), "height", "width", "n_edges", "edges")
+
+
+def _gaussian_blur_sql() -> str:
+    from lakeworks.plans.images import TO_GRAY_SQL
+
+    return f"""
+WITH g AS ({TO_GRAY_SQL}),
+k AS (SELECT i, j, exp(-(i * i + j * j) / 2.0) / (2 * pi()) AS w FROM range(-2, 3) a(i), range(-2, 3) b(j))
+SELECT image_id, y, x, b FROM (
+  SELECT g.image_id, CAST(g.y - 2 - k.i AS INTEGER) AS y, CAST(g.x - 2 - k.j AS INTEGER) AS x,
+         sum(g.v * k.w) AS b, count(*) AS taps
+  FROM g CROSS JOIN k GROUP BY ALL
+) WHERE taps = 25
+"""
+
+
+GAUSSIAN_BLUR_SQL = _gaussian_blur_sql()

@@ -268,3 +268,69 @@ def pca_scores_images(spark: SparkSession, root: str) -> DataFrame:
         F.col("_s.s2").alias("s2"),
         F.col("_s.s3").alias("s3"),
     )
+
+
+VALID_IMAGES_SQL = """
+SELECT * FROM images
+WHERE data IS NOT NULL AND height > 0 AND width > 0 AND n_channels IN (1, 3)
+  AND octet_length(data) = height * width * n_channels
+"""
+
+
+def _byte_sql(offset: str) -> str:
+    return f"('0x' || substr(hx, 2 * ({offset}) + 1, 2))::INTEGER"
+
+
+PIXEL_POSITIONS_SQL = f"""
+SELECT image_id, height, width, n_channels, hex(data) AS hx, unnest(range(height * width)) AS k
+FROM ({VALID_IMAGES_SQL})
+"""
+
+IMAGE_PIXELS_SQL = f"""
+SELECT image_id, CAST(k // width AS INTEGER) AS y, CAST(k % width AS INTEGER) AS x,
+       {_byte_sql('3 * k + 2')} AS r, {_byte_sql('3 * k + 1')} AS g, {_byte_sql('3 * k')} AS b
+FROM ({PIXEL_POSITIONS_SQL}) WHERE n_channels = 3
+"""
+
+TO_GRAY_SQL = f"""
+SELECT image_id, CAST(k // width AS INTEGER) AS y, CAST(k % width AS INTEGER) AS x,
+       CAST(CASE WHEN n_channels = 1 THEN {_byte_sql('k')}
+            ELSE (299 * {_byte_sql('3 * k + 2')} + 587 * {_byte_sql('3 * k + 1')} + 114 * {_byte_sql('3 * k')} + 500) // 1000
+       END AS INTEGER) AS v
+FROM ({PIXEL_POSITIONS_SQL})
+"""
+
+CENTER_BANDS_SQL = f"""
+SELECT image_id, y, x, r - avg(r) OVER w AS rc, g - avg(g) OVER w AS gc, b - avg(b) OVER w AS bc
+FROM ({IMAGE_PIXELS_SQL}) WINDOW w AS (PARTITION BY image_id)
+"""
+
+BAND_COVARIANCE_SQL = f"""
+WITH p AS ({IMAGE_PIXELS_SQL}),
+c AS (
+  SELECT image_id, covar_samp(r, r) AS rr, covar_samp(r, g) AS rg, covar_samp(r, b) AS rb,
+         covar_samp(g, g) AS gg, covar_samp(g, b) AS gb, covar_samp(b, b) AS bb
+  FROM p GROUP BY image_id
+)
+SELECT image_id, 'r' AS band_i, 'r' AS band_j, rr AS cov FROM c
+UNION ALL SELECT image_id, 'r', 'g', rg FROM c
+UNION ALL SELECT image_id, 'r', 'b', rb FROM c
+UNION ALL SELECT image_id, 'g', 'g', gg FROM c
+UNION ALL SELECT image_id, 'g', 'b', gb FROM c
+UNION ALL SELECT image_id, 'b', 'b', bb FROM c
+"""
+
+BOOTSTRAP_BATCHES_SQL = """
+WITH c AS (SELECT image_id, row_number() OVER (ORDER BY image_id) - 1 AS i FROM images WHERE height > 0),
+n AS (SELECT count(*) AS n FROM c),
+s AS (SELECT t1.b, t2.s FROM range(100) t1(b), range(32) t2(s))
+SELECT CAST(s.b AS INTEGER) AS batch, CAST(s.s AS INTEGER) AS slot, c.image_id
+FROM s CROSS JOIN n
+JOIN c ON c.i = CAST(floor(('0x' || substr(md5('42|' || s.b || '|' || s.s), 1, 8))::UBIGINT / 4294967296.0 * n.n) AS BIGINT)
+"""
+
+LABELLED_UNION_SQL = f"""
+SELECT 'real' AS kind, image_id AS item_id, 1 AS label FROM ({VALID_IMAGES_SQL})
+UNION ALL
+SELECT 'generated', i, 0 FROM range((SELECT count(*) FROM ({VALID_IMAGES_SQL}))) t(i)
+"""
