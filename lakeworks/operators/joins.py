@@ -31,10 +31,13 @@ def attach_years(prices: DataFrame, income_years: DataFrame, on: list[str]) -> D
 
 
 def join_prices(statements: DataFrame, prices: DataFrame, left_on: list[str], right_on: list[str]) -> DataFrame:
-    """Left join of statements to yearly prices; unmatched statements keep NULL prices."""
-    cond = [statements[a].eqNullSafe(prices[b]) & statements[a].isNotNull() for a, b in zip(left_on, right_on)]
-    joined = statements.join(prices, on=cond, how="left")
-    return joined.drop(*[prices[b] for b in right_on])
+    """Left join of statements to yearly prices on ``left_on = right_on``.
+
+    Unmatched statements, including those with a NULL key, keep NULL prices.
+    The price side is one row per key, so no statement row is repeated.
+    """
+    renamed = prices.withColumnsRenamed(dict(zip(right_on, left_on)))
+    return statements.join(renamed, on=left_on, how="left")
 
 
 def keyless_join(left: DataFrame, right: DataFrame, how: str = "full", max_right_rows: int = MAX_KEYLESS_ROWS) -> DataFrame:

@@ -12,6 +12,7 @@ from lakeworks.functions.scalar import normalize_symbol, parse_date
 from lakeworks.operators.aggregates import latest_per_key
 from lakeworks.operators.cleaning import classify_payloads
 from lakeworks.operators.flatten import flatten
+from lakeworks.operators.joins import join_prices
 from lakeworks.plans.prices import dedupe_bars, roll_up_years
 from lakeworks.session import zone_path
 from lakeworks.sources.files import write_parquet
@@ -266,10 +267,8 @@ def build_summary(clean: DataFrame, yearly: DataFrame) -> DataFrame:
     """Flattened statements (one row kept for statements without segments) joined
     to yearly prices on symbol and calendar year, with price to earnings."""
     flat = flatten(clean, keep_empty=True)
-    prices = yearly.select(
-        F.col("company").alias("symbol"), F.col("year").alias("calendar_year"), "open", "close", "volume"
-    )
-    joined = flat.join(prices, on=["symbol", "calendar_year"], how="left")
+    prices = yearly.select("company", "year", "open", "close", "volume")
+    joined = join_prices(flat, prices, ["symbol", "calendar_year"], ["company", "year"])
     pe = F.try_divide(F.col("close"), F.col("eps"))
     return joined.withColumn("pe_ratio", F.when(F.col("eps") != 0, pe)).select(*SUMMARY_ORDER)
 

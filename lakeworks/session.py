@@ -25,7 +25,11 @@ def build_session(
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with UTC time, adaptive execution and no UI."""
+    """Create (or reuse) a session with UTC time, adaptive execution and no UI.
+
+    Arrow batches handed to Python workers are capped at 64 MB, so a batch of
+    large images cannot exhaust a worker's memory.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -35,6 +39,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
     )
