@@ -97,7 +97,7 @@ def classify_payloads(df: DataFrame, status: str = "http_status", body: str = "b
     """
     parsed = F.try_parse_json(F.trim(F.col(body)))
     kind = F.schema_of_variant(parsed)
-    length = F.json_array_length(F.col(body))
+    length = F.array_size(F.try_variant_get(parsed, "$", "array<variant>"))
     outcome = (
         F.when(F.col(status) != 200, F.lit("http_error"))
         .when(F.col(body).isNull() | (F.trim(F.col(body)) == "") | parsed.isNull(), F.lit("bad_json"))

@@ -32,12 +32,15 @@ MONEY = "decimal(18,2)"
 SEED = "42"
 
 
-def type_income(raw: DataFrame) -> DataFrame:
+def type_income(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed view of the all-text extract, with the first reject reason (or NULL).
 
-    Whole-row repeats count once.
+    With ``distinct`` whole-row repeats count once (one shuffle); callers that
+    aggregate per key afterwards can skip it, since exact copies collapse there.
     """
-    distinct = raw.select(*RAW_COLUMNS).distinct()
+    rows = raw.select(*RAW_COLUMNS)
+    if distinct:
+        rows = rows.distinct()
     company = normalize_symbol("company")
     year = digits_to_int("year")
     revenue = to_money("revenue")
@@ -46,7 +49,7 @@ def type_income(raw: DataFrame) -> DataFrame:
         .when(year.isNull(), F.lit("bad_year"))
         .when(revenue.isNull(), F.lit("bad_revenue"))
     )
-    return distinct.select(
+    return rows.select(
         *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS],
         company.alias("company"),
         year.alias("year"),
@@ -68,9 +71,11 @@ def clean_income(raw: DataFrame) -> DataFrame:
     """One row per (company, year): the latest ``created_at`` wins, then the larger ``row_id``.
 
     The choice is a ``max(struct)`` aggregate, so restatements replace older
-    figures with map-side partial aggregation and no per-key sort.
+    figures with map-side partial aggregation and no per-key sort.  Exact
+    copies of a row yield the same struct, so they collapse without a separate
+    distinct.
     """
-    typed = type_income(raw).where(F.col("reason").isNull()).withColumn("row_id", F.col("raw_row_id"))
+    typed = type_income(raw, distinct=False).where(F.col("reason").isNull()).withColumn("row_id", F.col("raw_row_id"))
     return latest_per_key(
         typed,
         keys=["company", "year"],
