@@ -169,13 +169,16 @@ def top_companies_by_revenue(spark: SparkSession, root: str, k: int = 5) -> Data
     return ranked.select("year", "rank", "company", "revenue")
 
 
-def pnl_columns(clean: DataFrame) -> DataFrame:
+def pnl_columns(clean: DataFrame, rates: dict | None = None) -> DataFrame:
     """Derive the profit-and-loss statement columns from cleaned income rows.
 
-    Cost rates are repeatable per-row draws keyed by ``row_id``.  Every money
-    value is ``decimal(18,2)``, rounded half up where it is computed; margins are
-    rounded after taking the percentage and are NULL on zero revenue.  Layered
-    projections only, so no shuffle.
+    ``rates`` maps ``cogs``, ``expenses`` and ``interest`` to their share of
+    revenue (columns or numbers).  By default each is a repeatable per-row draw
+    keyed by ``row_id``: cost of goods up to 3% of revenue, expenses up to 5%,
+    interest up to 0.26% (1% x 0.26), applied in that order of factors.
+    Every money value is ``decimal(18,2)``, rounded half up where it is
+    computed; margins are rounded after taking the percentage and are NULL on
+    zero revenue.  Layered projections only, so no shuffle.
     """
     def u(salt: str):
         return keyed_uniform(SEED, salt, F.col("row_id"))
@@ -183,6 +186,21 @@ def pnl_columns(clean: DataFrame) -> DataFrame:
     def money(c):
         return c.try_cast(MONEY)
 
+    def rate(name: str):
+        value = (rates or {}).get(name)
+        if value is None:
+            return None
+        return value if not isinstance(value, (int, float)) else F.lit(float(value))
+
+    def cost(name: str, *factors: float):
+        given = rate(name)
+        scaled = rev.cast("double")
+        if given is not None:
+            return money(scaled * given)
+        for f in factors:
+            scaled = scaled * F.lit(f)
+        return money(scaled * u(name))
+
     rev = F.col("revenue")
     layer1 = clean.select(
         "company",
@@ -193,9 +211,9 @@ def pnl_columns(clean: DataFrame) -> DataFrame:
     )
     layer2 = layer1.select(
         "*",
-        money(rev.cast("double") * F.lit(0.03) * u("cogs")).alias("cogs"),
-        money(rev.cast("double") * F.lit(0.05) * u("expenses")).alias("expenses"),
-        money(rev.cast("double") * F.lit(0.01) * F.lit(0.26) * u("interest")).alias("interest"),
+        cost("cogs", 0.03).alias("cogs"),
+        cost("expenses", 0.05).alias("expenses"),
+        cost("interest", 0.01, 0.26).alias("interest"),
         date_in_year(F.col("year"), u("date")).alias("statement_date"),
     )
     layer3 = layer2.select(
@@ -233,10 +251,10 @@ PNL_ORDER = [
 ]
 
 
-def build_income_statement(clean: DataFrame, companies: DataFrame) -> DataFrame:
+def build_income_statement(clean: DataFrame, companies: DataFrame, rates: dict | None = None) -> DataFrame:
     """P&L per cleaned income row with the company's sector (NULL when unknown)."""
     sectors = companies.select(F.col("ticker").alias("company"), F.col("sector_name").alias("sector"))
-    return pnl_columns(clean).join(sectors, on="company", how="left").select(*PNL_ORDER)
+    return pnl_columns(clean, rates).join(sectors, on="company", how="left").select(*PNL_ORDER)
 
 
 def income_statement(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
