@@ -203,6 +203,7 @@ def convolve(pixels: DataFrame, kernel: list[list[float]], value: str = "v", nam
     from one scan partition, so the partial aggregate collapses the m^2
     contributions map-side and only one row per output pixel is shuffled.  This
     path lets a single raster larger than one task be spread over the cluster.
+    Pixel positions must be unique per image.
     """
     m = len(kernel)
     taps = F.array(
@@ -212,7 +213,6 @@ def convolve(pixels: DataFrame, kernel: list[list[float]], value: str = "v", nam
             for j in range(m)
         ]
     )
-    dims = pixels.groupBy("image_id").agg((F.max("y") + 1).alias("_h"), (F.max("x") + 1).alias("_w"))
     spread_px = pixels.select("image_id", "y", "x", F.col(value).cast("double").alias("_v"), F.explode(taps).alias("_t"))
     contrib = spread_px.select(
         "image_id",
@@ -221,7 +221,6 @@ def convolve(pixels: DataFrame, kernel: list[list[float]], value: str = "v", nam
         (F.col("_v") * F.col("_t.w")).alias("_p"),
     ).where((F.col("y") >= 0) & (F.col("x") >= 0))
     summed = contrib.groupBy("image_id", "y", "x").agg(F.sum("_p").alias(name), F.count(F.lit(1)).alias("_n"))
-    inside = summed.join(dims, on="image_id", how="inner").where(
-        (F.col("_n") == m * m) & (F.col("y") <= F.col("_h") - m) & (F.col("x") <= F.col("_w") - m)
-    )
-    return inside.select("image_id", "y", "x", name)
+    # An output position inside the valid area receives all m^2 taps; one near
+    # the right or bottom edge misses some, so the count alone bounds the result.
+    return summed.where(F.col("_n") == m * m).select("image_id", "y", "x", name)
