@@ -161,6 +161,18 @@ def sector_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return per_sector.select("year", "sector_name", "revenue_sum", share.alias("share"), "n_companies")
 
 
+def sector_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year revenue change per sector, stored on the later year.
+
+    Sector revenue is the sum over its listed companies (as in
+    :func:`sector_revenue_share`); a missing previous year or a zero base gives NULL.
+    """
+    shares = sector_revenue_share(spark, root).select("sector_name", "year", "revenue_sum")
+    return yoy_change(shares, "sector_name", "year", "revenue_sum", align="current").select(
+        "sector_name", "year", "revenue_sum", "yoy_change_pct"
+    )
+
+
 def top_companies_by_revenue(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` companies with the largest revenue in each fiscal year, ties by company."""
     clean = clean_income(read_table(spark, root, "income_extract"))
@@ -387,3 +399,16 @@ SELECT company, year, revenue, net_income,
        CAST(make_date(year, 1, 1) + CAST(floor(u4 * dayofyear(make_date(year, 12, 31))) AS INTEGER) AS DATE) AS statement_date
 FROM l4 LEFT JOIN companies k ON k.ticker = l4.company
 """
+
+SECTOR_YOY_GROWTH_SQL = f"""
+WITH {_COMPANY_REVENUE_SQL},
+s AS (
+  SELECT k.sector_name, r.year, CAST(sum(r.total_revenue) AS DECIMAL(18,2)) AS revenue_sum
+  FROM r JOIN companies k ON k.ticker = r.company WHERE k.sector_name IS NOT NULL GROUP BY ALL
+)
+SELECT a.sector_name, a.year, a.revenue_sum,
+       CASE WHEN b.revenue_sum IS NULL OR b.revenue_sum = 0 THEN NULL
+            ELSE CAST(a.revenue_sum - b.revenue_sum AS DOUBLE) / CAST(b.revenue_sum AS DOUBLE) * 100 END
+         AS yoy_change_pct
+FROM s a LEFT JOIN s b ON a.sector_name = b.sector_name AND b.year = a.year - 1
+"""
