@@ -145,6 +145,16 @@ def decode_pixels(df: DataFrame) -> DataFrame:
     return valid_images(df).withColumn("pixels", rgb_pixels(F.col("data"), F.col("n_channels")))
 
 
+def to_rgb(images: DataFrame, col: str = "pixels") -> DataFrame:
+    """Reorder an interleaved B, G, R integer array to R, G, B (grey images unchanged).
+
+    An indexed ``transform`` over the array, evaluated in the JVM.
+    """
+    arr = F.col(col)
+    swapped = F.transform(arr, lambda v, k: arr[(k - k % 3) + 2 - k % 3])
+    return images.withColumn(col, F.when(F.col("n_channels") == 3, swapped).otherwise(arr))
+
+
 def to_pixels(images: DataFrame) -> DataFrame:
     """Colour images (with ``pixels``) to a pixel table ``(image_id, y, x, r, g, b)``."""
     colour = images.where(F.col("n_channels") == 3).select("image_id", "width", "height", "pixels")
