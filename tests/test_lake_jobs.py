@@ -79,3 +79,41 @@ def test_daily_run_is_idempotent_and_matches_queries(spark, sf001):
     assert once["financial_summary"] == statements.financial_summary(spark, sf001, lake=tempfile.mkdtemp()).count()
     assert once["land_statement_drops"] == statements.land_statement_drops(spark, sf001, lake=tempfile.mkdtemp()).count()
     assert os.path.isdir(os.path.join(lake_dir, "exports", "income_statement_csv"))
+
+
+def _duck_statements(root: str, select: str) -> "object":
+    from conftest import duck_for
+
+    from lakeworks.plans.statements import CURRENT_STATEMENTS_SQL
+
+    return duck_for(root).execute(f"WITH {CURRENT_STATEMENTS_SQL} {select}").df()
+
+
+def test_landed_statements_match_duckdb_json_reading(spark, sf001, odd):
+    from conftest import assert_same_rows
+
+    for root in (sf001, odd):
+        landed = statements.land_statement_drops(spark, root, lake=tempfile.mkdtemp()).select(
+            "response_id", "element_pos", "symbol", "date", "year", "period", "revenue", "net_income", "eps",
+            "currency", F.col("filing.url").alias("filing_url"), F.size("segments").alias("n_segments"),
+        )
+        expected = _duck_statements(
+            root,
+            "SELECT response_id, element_pos, symbol, date, year, period, revenue, net_income, eps, currency, "
+            "CASE WHEN json_type(filing, '$.url') = 'VARCHAR' THEN filing ->> '$.url' END AS filing_url, "
+            "CAST(json_array_length(segments) AS INTEGER) AS n_segments FROM l",
+        )
+        assert_same_rows(landed, expected)
+
+
+def test_clean_statements_match_duckdb(spark, sf001, odd):
+    from conftest import assert_same_rows
+
+    for root in (sf001, odd):
+        clean = statements.clean_statements(spark, root, lake=tempfile.mkdtemp()).select(
+            "symbol", "fiscal_date", "calendar_year", "revenue", "eps", "requested_at", "response_id"
+        )
+        expected = _duck_statements(
+            root, "SELECT symbol, fiscal_date, calendar_year, revenue, eps, requested_at, response_id FROM cur"
+        )
+        assert_same_rows(clean, expected)
