@@ -61,7 +61,12 @@ def classifier_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_dataset(dataset: DataFrame) -> DataFrame:
-    """The dataset with a ``split`` column: exact 20% per-label test quotas."""
+    """The dataset with a ``split`` column: exact 20% per-label test quotas.
+
+    The per-label ranking is checkpointed inside the split and everything else
+    is deterministic, so the result can be read several times (training, then
+    prediction) without pinning it again.
+    """
     return stratified_split(dataset, "label", ["company", "year"], test=0.2, seed="42", salt="split")
 
 
@@ -85,7 +90,7 @@ def sector_classifier(spark: SparkSession, root: str, lake: str | None = None) -
     The model goes to the models zone and the test predictions to the
     production zone; the predictions are returned from there.
     """
-    split = split_dataset(classifier_dataset(spark, root)).checkpoint(eager=True)
+    split = split_dataset(classifier_dataset(spark, root))
     model = _train(split)
     save_model(model, _model_path(spark, lake))
     test = split.where(F.col("split") == "test")
@@ -97,7 +102,7 @@ def sector_classifier(spark: SparkSession, root: str, lake: str | None = None) -
 
 def model_roundtrip(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Save the trained model, load it back and predict the test rows with both."""
-    split = split_dataset(classifier_dataset(spark, root)).checkpoint(eager=True)
+    split = split_dataset(classifier_dataset(spark, root))
     model = _train(split)
     path = _model_path(spark, lake)
     save_model(model, path)
