@@ -81,7 +81,7 @@ def map_images(
     ship_package(df.sparkSession)
     keep = list(keep or ["image_id"])
     cols = list(dict.fromkeys([*keep, "height", "width", "n_channels", "data"]))
-    names = [s.strip().split(" ")[0].strip("`") for s in _split_schema(schema)]
+    names = df.sparkSession.createDataFrame([], schema).columns
 
     def run(batches):
         for pdf in batches:
@@ -101,23 +101,6 @@ def map_images(
     return spread(df.select(*cols)).mapInPandas(run, schema)
 
 
-def _split_schema(schema: str) -> list[str]:
-    parts, depth, cur = [], 0, ""
-    for ch in schema:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    if cur.strip():
-        parts.append(cur)
-    return parts
-
-
 def explode_grid(df: DataFrame, values: str, width: str, name: str, keep: list[str] | None = None) -> DataFrame:
     """One row per array element of a row-major grid: ``(keep..., y, x, name)``."""
     keep = list(keep or ["image_id"])
