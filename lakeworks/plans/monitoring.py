@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.scalar import normalize_symbol
+from lakeworks.functions.scalar import normalize_symbol, utc_date
 from lakeworks.operators.cleaning import classify_payloads
 from lakeworks.plans.prices import dedupe_bars
 from lakeworks.plans.statements import CLASSIFY_RESPONSES_SQL
@@ -69,3 +69,43 @@ bars AS (SELECT company, count(*) AS n_bars FROM (SELECT DISTINCT company, quote
 SELECT raw.company, n_rows, n_bars, n_rows - n_bars AS n_reloaded, n_null_open, n_null_close, n_empty_volume, n_late
 FROM raw JOIN bars USING (company)
 """
+
+
+def late_quote_report(spark: SparkSession, root: str) -> DataFrame:
+    """Price bars per UTC landing day and delay bucket (days between bar day and landing day).
+
+    Buckets are ``0``, ``1``, ``2-7``, ``8-30`` and ``31+`` days; a bar landing before
+    its bar day (clock skew) counts as ``0``.  Late bars are what change yearly
+    prices after the fact, so this shows how much of each day's drop is backfill.
+    """
+    quotes = read_table(spark, root, "quotes")
+    landed = utc_date(F.col("ingested_at"))
+    delay = F.datediff(landed, utc_date(F.col("quote_ts")))
+    bucket = (
+        F.when(delay <= 0, "0")
+        .when(delay == 1, "1")
+        .when(delay <= 7, "2-7")
+        .when(delay <= 30, "8-30")
+        .otherwise("31+")
+    )
+    tagged = quotes.select(
+        landed.alias("ingest_date"), bucket.alias("delay_bucket"), normalize_symbol("company").alias("company")
+    )
+    return tagged.groupBy("ingest_date", "delay_bucket").agg(
+        F.count(F.lit(1)).alias("n_bars"), F.countDistinct("company").alias("n_companies")
+    )
+
+
+LATE_QUOTE_REPORT_SQL = """
+WITH t AS (
+  SELECT CAST(ingested_at AS DATE) AS ingest_date,
+         date_diff('day', CAST(quote_ts AS DATE), CAST(ingested_at AS DATE)) AS delay,
+         upper(trim(company)) AS company
+  FROM quotes
+)
+SELECT ingest_date,
+       CASE WHEN delay <= 0 THEN '0' WHEN delay = 1 THEN '1' WHEN delay <= 7 THEN '2-7'
+            WHEN delay <= 30 THEN '8-30' ELSE '31+' END AS delay_bucket,
+       count(*) AS n_bars, count(DISTINCT company) AS n_companies
+FROM t GROUP BY ALL
+"""
