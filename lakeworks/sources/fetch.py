@@ -20,6 +20,8 @@ def fetch_records(keys: DataFrame, fetch: Callable[[str], tuple[int, str | None]
     with the error text as body, so one failing request never fails the job.
     Keys are processed in parallel across the key table's partitions; the
     responses are raw text to be classified and parsed by Spark afterwards.
+    A retried task calls the service again, so land (write) the responses once
+    and read them back rather than evaluating this DataFrame twice.
     """
     ship_package(keys.sparkSession)
 
