@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.scalar import normalize_symbol, utc_date
 from lakeworks.operators.cleaning import classify_payloads
-from lakeworks.plans.prices import dedupe_bars
+from lakeworks.plans.prices import CLEAN_QUOTES_SQL, dedupe_bars
 from lakeworks.plans.statements import CLASSIFY_RESPONSES_SQL
 from lakeworks.sources.tables import read_table
 
@@ -109,3 +109,53 @@ SELECT ingest_date,
        count(*) AS n_bars, count(DISTINCT company) AS n_companies
 FROM t GROUP BY ALL
 """
+
+
+def late_quote_years(spark: SparkSession, root: str) -> DataFrame:
+    """How much each company-year's roll-up depends on bars that landed late.
+
+    Over de-duplicated bars (as for the yearly prices), per company and UTC
+    year: all bars and late bars (landed more than a day after the bar time),
+    summed volume with and without the late bars, and the closing price of the
+    latest bar with and without them (ties by the smaller quote id).  One
+    partially aggregated group-by with conditional aggregates.
+    """
+    bars = dedupe_bars(read_table(spark, root, "quotes"))
+    late = F.col("ingested_at") > F.col("quote_ts") + F.expr("INTERVAL 1 DAY")
+    last = F.struct(F.col("quote_ts"), (-F.col("quote_id")).alias("neg_id"), F.col("close"))
+    agg = bars.groupBy("company", "year").agg(
+        F.count(F.lit(1)).alias("n_bars"),
+        F.count_if(late).alias("n_late"),
+        F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("volume"),
+        F.coalesce(F.sum(F.when(~late, F.col("volume"))), F.lit(0)).cast("long").alias("volume_on_time"),
+        F.max(last).alias("_last"),
+        F.max(F.when(~late, last)).alias("_last_on_time"),
+    )
+    return agg.select(
+        "company",
+        "year",
+        "n_bars",
+        "n_late",
+        "volume",
+        "volume_on_time",
+        F.col("_last.close").alias("close"),
+        F.col("_last_on_time.close").alias("close_on_time"),
+    )
+
+
+LATE_QUOTE_YEARS_SQL = f"""
+WITH b AS ({CLEAN_QUOTES_SQL}),
+t AS (
+  SELECT *, ingested_at > quote_ts + INTERVAL 1 DAY AS late,
+         row_number() OVER (PARTITION BY company, year ORDER BY quote_ts DESC, quote_id) AS rn_all,
+         row_number() OVER (PARTITION BY company, year, ingested_at > quote_ts + INTERVAL 1 DAY
+                            ORDER BY quote_ts DESC, quote_id) AS rn_group
+  FROM b
+)
+SELECT company, year, count(*) AS n_bars, count(*) FILTER (WHERE late) AS n_late,
+       CAST(coalesce(sum(volume), 0) AS BIGINT) AS volume,
+       CAST(coalesce(sum(volume) FILTER (WHERE NOT late), 0) AS BIGINT) AS volume_on_time,
+       max(close) FILTER (WHERE rn_all = 1) AS close,
+       max(close) FILTER (WHERE NOT late AND rn_group = 1) AS close_on_time
+FROM t GROUP BY company, year
+"""
