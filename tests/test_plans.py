@@ -60,3 +60,16 @@ def test_income_years_join_broadcasts_the_small_side(no_aqe, sf001):
     plan = _plan(prices.attach_income_years(no_aqe, sf001))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    ["gaussian_blur", "detect_edges", "hysteresis_connected", "to_gray", "image_pixels", "center_bands", "pca_scores_images", "resize_area"],
+)
+def test_image_queries_do_not_shuffle_by_key_or_join(no_aqe, sf001, query):
+    from lakeworks.plans import edges, images
+
+    fn = getattr(edges, query, None) or getattr(images, query)
+    plan = _plan(fn(no_aqe, sf001))
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+    assert "Join" not in plan
