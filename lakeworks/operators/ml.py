@@ -260,7 +260,8 @@ def batch_infer(
     ``make_predict_fn`` runs once per Python worker and returns a function
     from a ``(batch, *input_shape)`` NumPy array to a batch of outputs (see
     ``pyspark.ml.functions.predict_batch_udf``).  Latent vectors to images,
-    or images to scores, depending on the model.
+    or images to scores, depending on the model.  The function must be
+    importable on the workers or be a closure (closures are shipped by value).
     """
     from pyspark.ml.functions import predict_batch_udf
 
