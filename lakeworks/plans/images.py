@@ -236,16 +236,13 @@ def pca_fit_images(spark: SparkSession, root: str) -> DataFrame:
 
 def _band_scores(rgb: np.ndarray) -> dict:
     comp = kernels.band_components(rgb)
+    out_w = int(rgb.shape[1])
     if comp["vectors"] is None:
-        scores = np.full((comp["centred"].shape[0], 3), np.nan)
-    else:
-        scores = comp["centred"] @ comp["vectors"]
-    return {
-        "out_w": int(rgb.shape[1]),
-        "s1": scores[:, 0].tolist(),
-        "s2": scores[:, 1].tolist(),
-        "s3": scores[:, 2].tolist(),
-    }
+        # A single pixel has no sample covariance, so its scores are NULL like its components.
+        empty = [None] * comp["centred"].shape[0]
+        return {"out_w": out_w, "s1": empty, "s2": empty, "s3": empty}
+    scores = comp["centred"] @ comp["vectors"]
+    return {"out_w": out_w, "s1": scores[:, 0].tolist(), "s2": scores[:, 1].tolist(), "s3": scores[:, 2].tolist()}
 
 
 def pca_scores_images(spark: SparkSession, root: str) -> DataFrame:
