@@ -376,3 +376,33 @@ FROM s LEFT JOIN p ON p.company = s.symbol AND p.year = s.calendar_year
 
 
 FINANCIAL_SUMMARY_SQL = _financial_summary_sql()
+
+
+def pe_ratio_by_sector(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Price to earnings per sector and fiscal year: statements counted and the
+    25th, 50th and 75th percentiles of the ratio.
+
+    One ratio per current statement (segments are not repeated): the close of
+    the statement's calendar year over its earnings per share, for statements
+    with a price and non-zero earnings.  Percentiles are ``percentile_approx``
+    sketches, which merge map-side with bounded memory however large a sector
+    is; with fewer values per group than ``accuracy`` they are exact.
+    """
+    clean = clean_statement_rows(parse_statements(read_table(spark, root, "api_responses")))
+    yearly = roll_up_years(dedupe_bars(read_table(spark, root, "quotes"))).select("company", "year", "close")
+    priced = join_prices(clean.select("symbol", "calendar_year", "eps"), yearly, ["symbol", "calendar_year"], ["company", "year"])
+    ratios = priced.where(F.col("eps") != 0).select(
+        "symbol", "calendar_year", F.try_divide(F.col("close"), F.col("eps")).alias("pe")
+    ).where(F.col("pe").isNotNull())
+    sectors = read_table(spark, root, "companies").select(F.col("ticker").alias("symbol"), "sector_name")
+    joined = ratios.join(sectors, on="symbol", how="inner").where(F.col("sector_name").isNotNull())
+    q = F.percentile_approx("pe", [0.25, 0.5, 0.75], accuracy)
+    agg = joined.groupBy("sector_name", "calendar_year").agg(F.count(F.lit(1)).alias("n_statements"), q.alias("_q"))
+    return agg.select(
+        "sector_name",
+        "calendar_year",
+        "n_statements",
+        F.col("_q")[0].alias("pe_p25"),
+        F.col("_q")[1].alias("pe_median"),
+        F.col("_q")[2].alias("pe_p75"),
+    )

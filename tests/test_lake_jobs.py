@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.plans import income, lake, statements
@@ -117,3 +118,28 @@ def test_clean_statements_match_duckdb(spark, sf001, odd):
             root, "SELECT symbol, fiscal_date, calendar_year, revenue, eps, requested_at, response_id FROM cur"
         )
         assert_same_rows(clean, expected)
+
+
+def test_pe_ratio_quartiles_match_numpy(spark, sf001):
+    import numpy as np
+
+    got = statements.pe_ratio_by_sector(spark, sf001).toPandas()
+    clean = statements.clean_statement_rows(parse_statements(spark.read.parquet(f"{sf001}/api_responses.parquet")))
+    from lakeworks.plans.prices import dedupe_bars, roll_up_years
+
+    yearly = roll_up_years(dedupe_bars(spark.read.parquet(f"{sf001}/quotes.parquet")))
+    companies = spark.read.parquet(f"{sf001}/companies.parquet")
+    rows = (
+        clean.join(yearly, (clean.symbol == yearly.company) & (clean.calendar_year == yearly.year))
+        .join(companies, clean.symbol == companies.ticker)
+        .where("eps <> 0 AND close IS NOT NULL AND sector_name IS NOT NULL")
+        .select("sector_name", "calendar_year", (F.col("close") / F.col("eps")).alias("pe"))
+        .toPandas()
+    )
+    assert len(got) == rows.groupby(["sector_name", "calendar_year"]).ngroups
+    for _, r in got.iterrows():
+        values = np.sort(rows[(rows.sector_name == r.sector_name) & (rows.calendar_year == r.calendar_year)].pe.to_numpy())
+        assert r.n_statements == len(values)
+        # The sketch returns the smallest value with at least the requested share at or below it.
+        expected = values[int(np.ceil(0.5 * len(values))) - 1]
+        assert r.pe_median == pytest.approx(expected)
