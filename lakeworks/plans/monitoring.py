@@ -159,3 +159,57 @@ SELECT company, year, count(*) AS n_bars, count(*) FILTER (WHERE late) AS n_late
        max(close) FILTER (WHERE NOT late AND rn_group = 1) AS close_on_time
 FROM t GROUP BY company, year
 """
+
+
+def sector_statement_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector and fiscal year, companies with income figures only, API statements only, or both.
+
+    Distinct (company, year) keys of the cleaned income extract and of the current
+    API statements are full-outer joined (both sides are small, one row per key),
+    then the companies' sectors are attached; unlisted tickers and NULL sectors
+    are left out.
+    """
+    from lakeworks.plans.income import clean_income
+    from lakeworks.plans.statements import clean_statement_rows, parse_statements
+
+    income_keys = clean_income(read_table(spark, root, "income_extract")).select(
+        "company", "year", F.lit(True).alias("has_income")
+    )
+    statement_keys = (
+        clean_statement_rows(parse_statements(read_table(spark, root, "api_responses")))
+        .where(F.col("calendar_year").isNotNull())
+        .select(F.col("symbol").alias("company"), F.col("calendar_year").alias("year"))
+        .distinct()
+        .withColumn("has_statement", F.lit(True))
+    )
+    keys = income_keys.join(statement_keys, on=["company", "year"], how="full")
+    sectors = read_table(spark, root, "companies").select(F.col("ticker").alias("company"), "sector_name")
+    tagged = keys.join(sectors, on="company", how="inner").where(F.col("sector_name").isNotNull())
+    inc, st = F.coalesce(F.col("has_income"), F.lit(False)), F.coalesce(F.col("has_statement"), F.lit(False))
+    return tagged.groupBy("sector_name", "year").agg(
+        F.count_if(inc & ~st).alias("n_income_only"),
+        F.count_if(st & ~inc).alias("n_statement_only"),
+        F.count_if(inc & st).alias("n_both"),
+    )
+
+
+def _sector_statement_coverage_sql() -> str:
+    from lakeworks.plans.income import CLEAN_INCOME_SQL
+    from lakeworks.plans.statements import CURRENT_STATEMENTS_SQL
+
+    return f"""
+WITH {CURRENT_STATEMENTS_SQL},
+i AS (SELECT company, year FROM ({CLEAN_INCOME_SQL})),
+s AS (SELECT DISTINCT symbol AS company, calendar_year AS year FROM cur WHERE calendar_year IS NOT NULL),
+k AS (
+  SELECT coalesce(i.company, s.company) AS company, coalesce(i.year, s.year) AS year,
+         i.company IS NOT NULL AS inc, s.company IS NOT NULL AS st
+  FROM i FULL OUTER JOIN s ON i.company = s.company AND i.year = s.year
+)
+SELECT c.sector_name, k.year, count(*) FILTER (WHERE inc AND NOT st) AS n_income_only,
+       count(*) FILTER (WHERE st AND NOT inc) AS n_statement_only, count(*) FILTER (WHERE inc AND st) AS n_both
+FROM k JOIN companies c ON c.ticker = k.company WHERE c.sector_name IS NOT NULL GROUP BY c.sector_name, k.year
+"""
+
+
+SECTOR_STATEMENT_COVERAGE_SQL = _sector_statement_coverage_sql()
