@@ -12,9 +12,11 @@ bags agree in a component with a probability equal to their weighted Jaccard
 similarity.  Points later than a bag's last component needs are never drawn.
 
 Bands of components bring similar bags together.  In each group of bags that share a
-band, one bag is compared with the rest by exact multiset overlap, and bags that are
-not yet connected go on to further comparisons, so a group of thousands of copies
-costs one comparison each and no link is lost.
+band, the most central bag is compared with the rest by exact multiset overlap, and bags
+that are not yet connected go on to further comparisons, so a group of thousands of
+copies costs about one comparison each and no link is lost.  Pairs whose sizes or parity
+bits rule out enough similarity are not compared: each shingle flips one of 512 bits, so
+two bags differ in at least as many shingles as bits.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: With these, two bags of similarity 0.8 share no band in about 7 of a million cases.
 BANDS, BAND_SIZE = 30, 5
+_PARITY = [f"parity{i}" for i in range(8)]
 _BATCH_ROWS = 2000
 _SALT = np.uint64(0xA0761D6478BD642F)
 
@@ -114,8 +117,15 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketch_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Per row: id of its bag, band keys, and the bag as sorted 32-bit shingle hashes."""
+def _parity(elements: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Per row, 512 bits in eight 64-bit values; each element flips the bit that its hash names."""
+    size = 64 * len(_PARITY)
+    flips = np.bincount(rows * size + (elements % np.uint64(size)).astype(np.int64), minlength=n_rows * size)
+    return np.packbits((flips & 1).astype(np.uint8).reshape(n_rows, size), axis=1).view("<i8")
+
+
+def _sketch_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Per row: id of its bag, band keys, parity bits, and the bag as sorted 32-bit shingle hashes."""
     hashes, rows = shingles(texts)
     order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
@@ -123,16 +133,20 @@ def _sketch_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     at = np.flatnonzero(new)
     counts = np.diff(np.append(at, len(hashes)))
+    repeat = (np.arange(len(hashes)) - np.repeat(at, counts)).astype(np.uint64)
     ids = np.zeros(len(texts), dtype=np.uint64)
     np.add.at(ids, rows[at], mix(hashes[at] + counts.astype(np.uint64) * _SALT))
-    keys = _band_keys(signatures(hashes[at], counts, rows[at], len(texts), BANDS * BAND_SIZE))
+    signature = signatures(hashes[at], counts, rows[at], len(texts), BANDS * BAND_SIZE)
     short = (hashes >> np.uint64(32)).astype("<u4")
     splits = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return mix(ids).view(np.int64), keys, [short[a:b].tobytes() for a, b in zip(splits[:-1], splits[1:], strict=True)]
+    return mix(ids).view(np.int64), _band_keys(signature), _parity(mix(hashes + repeat * _SALT), rows, len(texts)), [short[a:b].tobytes() for a, b in zip(splits[:-1], splits[1:], strict=True)]
+
+
+_SKETCH = {"bag_id": "long", "n": "long"} | dict.fromkeys(_PARITY, "long") | {"bands": "array<long>", "bag": "binary"}
 
 
 def sketch(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id_column``, ``bag_id``, ``bands`` and ``bag`` of every document.
+    """``id_column`` and the sketch of every document: ``bag_id``, ``n`` (shingles), parity bits, ``bands`` and ``bag``.
 
     Bags that are equal have equal ids.  Documents without words have null sketches.
     """
@@ -141,15 +155,15 @@ def sketch(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, _BATCH_ROWS) for i in range(0, len(batch), _BATCH_ROWS)):
-                bag_ids, keys, bags = _sketch_texts(part.column(1))
+                bag_ids, keys, bits, bags = _sketch_texts(part.column(1))
                 empty = np.array([not bag for bag in bags], dtype=bool)
                 bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.reshape(-1)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(bag_ids, mask=empty), bands, pa.array(bags, pa.binary())], [id_column, "bag_id", "bands", "bag"]
-                )
+                sizes = pa.array([len(bag) // 4 for bag in bags], pa.int64())
+                columns = [part.column(0), pa.array(bag_ids, mask=empty), sizes, *(pa.array(x) for x in bits.T.copy()), bands, pa.array(bags, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, [id_column, *_SKETCH])
 
     rows = docs.select(id_column, text_column)
-    return rows.mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, bag_id long, bands array<long>, bag binary")
+    return rows.mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, " + ", ".join(f"{k} {v}" for k, v in _SKETCH.items()))
 
 
 def multiset_jaccard(a: bytes, b: bytes) -> float:
@@ -178,31 +192,37 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 def similar_bags(sketches: DataFrame) -> DataFrame | None:
     """Components of similar bags: ``node`` and ``component``, without bags that stand alone or are the smallest.
 
-    In each pass, the bags with the smallest ids in a group (the pivots) are compared
-    with all members that are not yet connected to them, and then leave the group.
+    In each pass, the most central bags of a group (the pivots) are compared with all
+    members that are not yet connected to them, and then leave the group.  A bag is
+    central if it shares its bands with many others, as the source of copies does.
     Groups in which all members are connected are done.  The first pass has one pivot
     in each group and each further pass four times as many, so that even a group
     without any similar bags is done after few passes.
     """
     known = sketches.where("bag_id IS NOT NULL")
     distinct = known.groupBy("bag_id").agg(F.first("bands").alias("bands"))
-    members = distinct.select(F.explode("bands").alias("band"), F.col("bag_id").alias("a"))
-    shared = members.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high").select("band")
-    members = keep(members.join(shared, "band").withColumn("component", F.col("a")), "members")
-    involved = members.select(F.col("a").alias("bag_id")).distinct()
-    bags = keep(known.groupBy("bag_id").agg(F.first("bag").alias("bag")).join(involved, "bag_id", "left_semi"), "bags")
+    bands = distinct.select(F.explode("bands").alias("band"), F.col("bag_id").alias("a"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = keep(bands.join(shared, "band"), "bands")
+    traits = ["n", *_PARITY]
+    weights = members.groupBy("a").agg(F.sum("size").alias("weight"))
+    profile = known.groupBy(F.col("bag_id").alias("a")).agg(*(F.first(x).alias(x) for x in traits)).join(weights, "a")
+    members = keep(members.drop("size").join(profile, "a").withColumn("component", F.col("a")), "members")
+    bags = keep(known.groupBy("bag_id").agg(F.first("bag").alias("bag")).join(weights.select(F.col("a").alias("bag_id")), "bag_id", "left_semi"), "bags")
+    differing = " + ".join(f"bit_count({x} ^ other_{x})" for x in _PARITY)
+    similar = F.expr(f"a != b AND component != of AND least(n, m) >= {SIMILARITY} * greatest(n, m) AND {differing} <= (n + m) * {(1 - SIMILARITY) / (1 + SIMILARITY)} + 0.001")
     found, pivots = None, 1
     while not members.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("a"))
-        first = members.withColumn("rank", rank).where(F.col("rank") <= pivots).select("band", F.col("a").alias("b"), F.col("component").alias("of"))
-        pairs = members.join(first, "band").where("a > b AND component != of").select("a", "b").distinct()
-        links = _verified(pairs, bags)
+        rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "a"))
+        names = {"a": "b", "component": "of", "n": "m"} | {x: f"other_{x}" for x in _PARITY}
+        first = members.withColumn("rank", rank).where(F.col("rank") <= pivots).select("band", *(F.col(x).alias(y) for x, y in names.items()))
+        pairs = members.join(first, (members["band"] == first["band"]) & similar).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        links = keep(_verified(pairs, bags), "similar")
         if found is not None:
             links = links.unionAll(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         found = components(links)
-        last = first.groupBy("band").agg(F.max("b").alias("last"))
-        rest = members.join(last, "band").where("a > last").select("band", "a").join(found.withColumnRenamed("node", "a"), "a", "left")
-        rest = rest.select("band", "a", F.coalesce("component", "a").alias("component"))
+        rest = members.drop("component").join(first.select("band", F.col("b").alias("a")), ["band", "a"], "left_anti")
+        rest = rest.join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
         unsettled = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
         members = keep(rest.join(unsettled, "band"), "members")
         pivots *= 4
