@@ -1,43 +0,0 @@
-"""Column functions: symbols, dates, money, rounding, keyed random draws, lookups."""
-
-from lakeworks.functions.scalar import (
-    SECTOR_CODES,
-    TICKER_SECTORS,
-    date_in_year,
-    days_in_year,
-    digits_to_int,
-    encode_label,
-    keyed_uniform,
-    map_lookup,
-    normalize_symbol,
-    parse_date,
-    parse_utc_timestamp,
-    ratio,
-    round_half_even,
-    scale_money,
-    to_money,
-    truncate,
-    utc_date,
-    utc_year,
-)
-
-__all__ = [
-    "SECTOR_CODES",
-    "TICKER_SECTORS",
-    "date_in_year",
-    "days_in_year",
-    "digits_to_int",
-    "encode_label",
-    "keyed_uniform",
-    "map_lookup",
-    "normalize_symbol",
-    "parse_date",
-    "parse_utc_timestamp",
-    "ratio",
-    "round_half_even",
-    "scale_money",
-    "to_money",
-    "truncate",
-    "utc_date",
-    "utc_year",
-]

@@ -3,37 +3,11 @@ built-ins, so it stays inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeworks.functions.colutil import as_col
 
-# Fixed ticker to sector lookup: ten tickers, five sectors.
-TICKER_SECTORS = {
-    "NFLX": "Entertainment",
-    "TSLA": "Automotive Technology",
-    "GOOG": "Technology",
-    "MSFT": "Technology",
-    "AAPL": "Technology",
-    "NVDA": "Technology",
-    "ORCL": "Technology",
-    "AMZN": "Consumer Discretionary",
-    "BABA": "Consumer Discretionary",
-    "META": "Communication Service",
-}
-
-# Sector label codes of the classifier, 0 to 4.
-SECTOR_CODES = {
-    "Entertainment": 0,
-    "Automotive Technology": 1,
-    "Technology": 2,
-    "Consumer Discretionary": 3,
-    "Communication Service": 4,
-}
-
 TWO_POW_32 = 4294967296.0
 MICROS_PER_DAY = 86_400_000_000
 
@@ -134,19 +108,3 @@ def ratio(a, b, percent: bool = False, digits: int | None = 2, round_ratio_first
     if digits is not None:
         q = q.cast(f"decimal(18,{digits})")
     return q
-
-
-def map_lookup(c, mapping: Mapping[str, str], strict: bool = False) -> Column:
-    """Look ``c`` up in a literal map; a miss is NULL, or an error when ``strict``."""
-    literal = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
-    found = literal[as_col(c)]
-    if strict:
-        return F.when(found.isNull(), F.raise_error(F.concat(F.lit("unknown key: "), as_col(c)))).otherwise(found)
-    return found
-
-
-def encode_label(c, labels: Mapping[str, int] = SECTOR_CODES) -> Column:
-    """Fixed label code for each known value; an unknown value raises an error."""
-    literal = F.create_map(*[F.lit(x) for x in chain.from_iterable(labels.items())])
-    found = literal[as_col(c)]
-    return F.when(found.isNull(), F.raise_error(F.concat(F.lit("unknown label: "), F.coalesce(as_col(c), F.lit("NULL"))))).otherwise(found).cast("int")

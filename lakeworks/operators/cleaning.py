@@ -88,14 +88,25 @@ def impute_mean(df: DataFrame, col: str, digits: int = 1) -> DataFrame:
     return df.withColumn(col, F.when(is_missing(col), mean).otherwise(F.col(col)))
 
 
+def parse_whole_json(text: Column) -> Column:
+    """``text`` as a variant if it is one JSON value from end to end, else NULL.
+
+    The parser ignores what follows a value, so the text is put into an array with
+    its own hash after it: only a whole value leaves the hash as the second element.
+    """
+    mark = F.md5(text.cast("binary"))
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>")
+    whole = (F.array_size(both) == 2) & (F.try_variant_get(F.get(both, 1), "$", "string") == mark)
+    return F.when(whole, F.get(both, 0))
+
+
 def classify_payloads(df: DataFrame, status: str = "http_status", body: str = "body") -> DataFrame:
     """Label HTTP responses: ``http_error``, ``bad_json``, ``not_a_list``, ``empty`` or ``ok``.
 
     Adds ``outcome`` and ``n_statements`` (array length for ``ok`` and ``empty``).
-    The body is parsed once with ``try_parse_json`` into a variant; surrounding
-    white space is allowed.
+    The body must be one JSON value as a whole; surrounding white space is allowed.
     """
-    parsed = F.try_parse_json(F.trim(F.col(body)))
+    parsed = parse_whole_json(F.col(body))
     kind = F.schema_of_variant(parsed)
     length = F.array_size(F.try_variant_get(parsed, "$", "array<variant>"))
     outcome = (

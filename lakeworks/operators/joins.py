@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.windows import row_index
 
-# A side joined without a key is copied to every task, so its row count is
-# checked against this bound first.
-MAX_KEYLESS_ROWS = 100_000
-
-
 def attach_years(prices: DataFrame, income_years: DataFrame, on: list[str]) -> DataFrame:
     """Full outer join of price rows with distinct income ``(on..., year)`` rows.
 
@@ -40,27 +35,6 @@ def join_prices(statements: DataFrame, prices: DataFrame, left_on: list[str], ri
     return statements.join(renamed, on=left_on, how="left")
 
 
-def keyless_join(left: DataFrame, right: DataFrame, how: str = "full", max_right_rows: int = MAX_KEYLESS_ROWS) -> DataFrame:
-    """Join with no condition: every pair of rows.
-
-    With ``how="full"`` or ``"left"``, a side whose partner is empty still
-    appears once with NULLs.  The right side is broadcast, so its size is
-    checked first and a larger side raises instead of flooding every task.
-    """
-    n_right = right.count()
-    if n_right > max_right_rows:
-        raise ValueError(f"keyless join partner has {n_right} rows, more than {max_right_rows}")
-    if how not in ("full", "left", "inner", "cross"):
-        raise ValueError(f"unsupported keyless join type: {how}")
-    if n_right == 0:
-        if how in ("inner", "cross"):
-            return left.join(right, how="cross").limit(0)
-        return left.select(*left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
-    if how == "full" and left.isEmpty():
-        return right.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields], *right.columns)
-    return left.join(F.broadcast(right), how="cross")
-
-
 def zip_by_position(left: DataFrame, right: DataFrame, left_order: list[str], right_order: list[str]) -> DataFrame:
     """Pair the n-th row of ``left`` (in ``left_order``) with the n-th row of ``right``.
 

@@ -50,7 +50,8 @@ def row_index(
     )
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    out = tagged.join(offsets, on=["_pid", *groups], how="inner")
+    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"starts.{c}")) for c in ["_pid", *groups]]
+    out = tagged.alias("rows").join(offsets.alias("starts"), on=same).select("rows.*", "_first", "_offset")
     idx = (F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(start)).cast("long")
     return out.withColumn(name, idx).drop("_rid", "_pid", "_local", "_first", "_offset")
 

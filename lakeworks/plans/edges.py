@@ -34,7 +34,7 @@ def _stages(g: np.ndarray, upto: str, nms: str = "directional", link: str = "con
     t = kernels.double_threshold(z)
     if upto == "threshold":
         return t
-    return kernels.hysteresis_connected(t) if link == "connected" else kernels.hysteresis_sweeps(t)
+    return kernels.hysteresis_connected(t)
 
 
 def _grid(a: np.ndarray) -> dict:
@@ -96,21 +96,16 @@ def double_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def hysteresis_connected(spark: SparkSession, root: str) -> DataFrame:
     """Weak pixels kept when 8-connected to a strong pixel through weak pixels."""
-    return _pixel_query(spark, root, "link", "e", "int", link="connected")
-
-
-def hysteresis_sweeps(spark: SparkSession, root: str) -> DataFrame:
-    """Edge linking by four in-place corner sweeps, OR-ed together."""
-    return _pixel_query(spark, root, "link", "e", "int", link="sweeps")
+    return _pixel_query(spark, root, "link", "e", "int")
 
 
 def detect_edges(
-    spark: SparkSession, root: str, smooth: bool = True, nms: str = "directional", link: str = "connected"
+    spark: SparkSession, root: str, smooth: bool = True, nms: str = "directional"
 ) -> DataFrame:
     """The whole edge detector on every image: one edge map (0 or 255) per image."""
 
     def edge_map(g: np.ndarray) -> dict:
-        e = kernels.detect_edges(g, smooth=smooth, nms=nms, link=link)
+        e = kernels.detect_edges(g, smooth=smooth, nms=nms)
         return {
             "height": int(e.shape[0]),
             "width": int(e.shape[1]) if e.ndim == 2 else 0,

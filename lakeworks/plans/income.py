@@ -123,8 +123,8 @@ def land_income_snapshot(
 
 
 def company_revenue(clean: DataFrame) -> DataFrame:
-    """Revenue per (company, year) in currency units."""
-    revenue = (F.col("revenue_raw") * F.lit(REVENUE_UNIT)).cast(MONEY)
+    """Revenue per (company, year) in currency units; NULL if it is too large for the money type."""
+    revenue = (F.col("revenue_raw") * F.lit(REVENUE_UNIT)).try_cast(MONEY)
     return clean.select("company", "year", revenue.alias("total_revenue"))
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.scalar import normalize_symbol, parse_date
 from lakeworks.operators.aggregates import latest_per_key
-from lakeworks.operators.cleaning import classify_payloads
+from lakeworks.operators.cleaning import classify_payloads, parse_whole_json
 from lakeworks.operators.flatten import flatten
 from lakeworks.operators.joins import join_prices
 from lakeworks.plans.prices import dedupe_bars, roll_up_years
 from lakeworks.session import zone_path
-from lakeworks.sources.files import write_parquet
+from lakeworks.sources.files import land_snapshot, write_parquet
 from lakeworks.sources.tables import read_table
 
 # Declared schema of one statement element of a response body.
@@ -112,7 +112,7 @@ def parse_statements(responses: DataFrame) -> DataFrame:
     name with their JSON types checked, so a value of another type is NULL
     rather than coerced.  Row-wise only, no shuffle.
     """
-    body = F.try_parse_json(F.trim(F.col("body")))
+    body = parse_whole_json(F.col("body"))
     arrays = responses.where(F.col("http_status") == 200).select(
         "response_id", "ingest_date", "requested_at", F.try_variant_get(body, "$", "array<variant>").alias("_items")
     )
@@ -137,11 +137,12 @@ def classify_responses(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def land_statements(spark: SparkSession, responses: DataFrame, path: str) -> None:
+def land_statements(spark: SparkSession, responses: DataFrame, path: str, run_date: dt.date | str | None = None) -> None:
     """Write parsed statements to the raw zone, partitioned by ``ingest_date``.
 
     Dynamic partition overwrite replaces exactly the days present in
-    ``responses``, so landing a day again is idempotent and other days stay.
+    ``responses``, so landing a day again is idempotent and other days stay.  A day
+    without usable statements (also ``run_date`` without any response) ends up empty.
     Rows are clustered by day over a fixed number of writer tasks first, so
     each day is one file written in parallel with the others.
     """
@@ -153,6 +154,10 @@ def land_statements(spark: SparkSession, responses: DataFrame, path: str) -> Non
         .partitionBy("ingest_date")
         .parquet(path)
     )
+    days = responses.select("ingest_date").dropna().distinct().join(parsed.select("ingest_date").distinct(), "ingest_date", "left_anti")
+    empty = {str(row[0]) for row in days.collect()} | ({str(run_date)} if run_date is not None and parsed.isEmpty() else set())
+    for day in sorted(empty):
+        land_snapshot(parsed.limit(0), path, day)
 
 
 def land_statement_drops(
@@ -168,7 +173,7 @@ def land_statement_drops(
     if run_date is not None:
         responses = responses.where(F.col("ingest_date") == F.lit(str(run_date)).cast("date"))
     path = zone_path(spark, "raw", "statements", lake)
-    land_statements(spark, responses, path)
+    land_statements(spark, responses, path, run_date)
     landed = spark.read.parquet(path)
     if run_date is not None:
         landed = landed.where(F.col("ingest_date") == F.lit(str(run_date)).cast("date"))

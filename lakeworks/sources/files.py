@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,17 +55,11 @@ def write_json(df: DataFrame, path: str) -> None:
 def land_snapshot(df: DataFrame, path: str, run_date: dt.date | str, column: str = "ingest_date") -> None:
     """Write ``df`` as the dated snapshot of ``run_date`` under ``path``.
 
-    The dataset is partitioned by ``column``; dynamic partition overwrite replaces
-    only the partition of ``run_date``, so a same-day rerun is idempotent and
-    other days are untouched.
+    The dataset is partitioned by ``column`` and only the partition of ``run_date``
+    is replaced, so a same-day rerun is idempotent and other days are untouched.
+    A snapshot without rows leaves that day empty.
     """
-    dated = df.withColumn(column, F.lit(str(run_date)).cast("date"))
-    (
-        dated.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    df.drop(column).write.mode("overwrite").parquet(posixpath.join(path, f"{column}={run_date}"))
 
 
 def list_files(spark: SparkSession, prefix: str, pattern: str = "*") -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeworks.functions.scalar import TICKER_SECTORS, date_in_year, encode_label, map_lookup
+from lakeworks.functions.scalar import date_in_year
 from lakeworks.operators import kernels
 from lakeworks.operators.aggregates import group_sum
 from lakeworks.plans import income
@@ -60,16 +60,6 @@ def test_every_day_of_the_year_can_be_drawn(spark):
     assert [str(d) for d in days] == ["2023-01-01", "2023-12-31", "2024-12-31"]
 
 
-def test_lookup_miss_is_null_or_an_error(spark):
-    df = spark.createDataFrame([("NFLX",), ("ZZZZ",)], "t string")
-    loose = [r.s for r in df.select(map_lookup("t", TICKER_SECTORS).alias("s")).collect()]
-    assert loose == ["Entertainment", None]
-    with pytest.raises(PySparkException):
-        df.select(map_lookup("t", TICKER_SECTORS, strict=True)).collect()
-    with pytest.raises(PySparkException):
-        spark.createDataFrame([("Industrials",)], "s string").select(encode_label("s")).collect()
-
-
 def test_group_sum_drops_null_keys_and_sums_empty_groups_to_zero(spark):
     df = spark.createDataFrame([("a", None), ("a", None), (None, 5), ("b", 2)], "k string, v long")
     assert {r.k: r.v for r in group_sum(df, ["k"], "v").collect()} == {"a": 0, "b": 2}

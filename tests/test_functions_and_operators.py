@@ -20,7 +20,7 @@ from lakeworks.functions.scalar import (
 from lakeworks.operators.aggregates import latest_per_key, null_profile
 from lakeworks.operators.cleaning import classify_payloads, filter_in, impute_mean
 from lakeworks.operators.flatten import flatten
-from lakeworks.operators.joins import attach_years, keyless_join
+from lakeworks.operators.joins import attach_years
 from lakeworks.operators.ranking import top_k, top_k_per_group
 from lakeworks.operators.windows import row_index, share_of_total, yoy_change
 
@@ -89,24 +89,6 @@ def test_yoy_change_gap_and_zero_base(spark):
     assert cur[("B", 2021)] is None
 
 
-def test_keyless_join_outer_sides(spark):
-    left3 = spark.createDataFrame([(i,) for i in range(3)], "a int")
-    right4 = spark.createDataFrame([(i,) for i in range(4)], "b int")
-    empty_r = spark.createDataFrame([], "b int")
-    empty_l = spark.createDataFrame([], "a int")
-    assert keyless_join(left3, right4, how="left").count() == 12
-    assert keyless_join(left3, empty_r, how="left").count() == 3
-    assert keyless_join(empty_l, right4, how="left").count() == 0
-    assert keyless_join(left3, right4, how="full").count() == 12
-    assert keyless_join(left3, empty_r, how="full").count() == 3
-    assert keyless_join(empty_l, right4, how="full").count() == 4
-
-
-def test_keyless_join_refuses_oversized_partner(spark):
-    with pytest.raises(ValueError):
-        keyless_join(spark.range(2), spark.range(11).withColumnRenamed("id", "b"), max_right_rows=10)
-
-
 def test_attach_years_full_outer(spark):
     prices = spark.createDataFrame([(1, "A"), (2, "A"), (3, "C")], "quote_id int, company string")
     years = spark.createDataFrame([("A", 2020), ("A", 2021), ("A", 2021), ("B", 2022)], "company string, year int")

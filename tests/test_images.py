@@ -32,16 +32,13 @@ def test_double_threshold_hand_case():
     assert t.tolist() == [[255, 25, 25, 0]]
 
 
-def test_hysteresis_modes_hand_case():
+def test_hysteresis_hand_case():
     t = np.zeros((5, 7), dtype=int)
     t[1, 1] = 255
     for y, x in [(2, 2), (3, 3), (2, 4), (1, 5)]:
         t[y, x] = 25
     connected = {tuple(p) for p in np.argwhere(kernels.hysteresis_connected(t) == 255)}
-    sweeps = {tuple(p) for p in np.argwhere(kernels.hysteresis_sweeps(t) == 255)}
     assert connected == {(1, 1), (2, 2), (3, 3), (2, 4), (1, 5)}
-    assert sweeps == {(1, 1), (2, 2), (3, 3)}
-    assert sweeps <= connected
 
 
 def test_flat_image_has_no_edges():
@@ -119,11 +116,8 @@ def test_pixel_table_convolution_matches_image_kernel(spark, odd):
 def test_edge_stages_are_consistent(spark, odd):
     t = edges.double_threshold(spark, odd)
     e = edges.hysteresis_connected(spark, odd)
-    s = edges.hysteresis_sweeps(spark, odd)
-    assert t.count() == e.count() == s.count()
+    assert t.count() == e.count()
     assert set(r.t for r in t.select("t").distinct().collect()) <= {0, 25, 255}
-    joined = e.join(s.withColumnRenamed("e", "es"), ["image_id", "y", "x"])
-    assert joined.where("es = 255 AND e <> 255").count() == 0
     maps = edges.detect_edges(spark, odd)
     per_image = e.groupBy("image_id").agg(F.sum((F.col("e") == 255).cast("long")).alias("n"))
     mismatch = maps.join(per_image, "image_id", "left").where("coalesce(n, 0) <> n_edges")
