@@ -189,6 +189,27 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "bag_a", "bag_b").mapInArrow(run, "a long, b long")
 
 
+def _pivots(members: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most central members ``b`` of each band, with all bands that each leads now and those it has left."""
+    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "a"))
+    first = members.withColumn("rank", rank).where(F.col("rank") <= n)
+    leads = first.groupBy("a").agg(F.collect_set("band").alias("leads"))
+    stays = members.groupBy("a").agg(F.collect_set("band").alias("stays"))
+    names = {"band": "in_band", "a": "b", "component": "of", "n": "m", "weight": "other_weight"} | {x: f"other_{x}" for x in _PARITY}
+    return first.join(leads, "a").join(stays, "a").select(*(F.col(x).alias(y) for x, y in names.items()), "leads", F.array_except("bands", "stays").alias("left"))
+
+
+#: Whether a member ``a`` has to be compared with a pivot ``b`` of its band.  Of two bags the
+#: more central one is the pivot, and of all bands that bring them together only one counts:
+#: the least that ``b`` leads now, if ``b`` has not met ``a`` in a band that it has left.
+_WORTH_COMPARING = f"""
+    component != of AND (other_weight > weight OR other_weight = weight AND b < a)
+    AND least(n, m) >= {SIMILARITY} * greatest(n, m)
+    AND {" + ".join(f"bit_count({x} ^ other_{x})" for x in _PARITY)} <= (n + m) * {(1 - SIMILARITY) / (1 + SIMILARITY)} + 0.001
+    AND band = array_min(array_intersect(bands, leads)) AND NOT arrays_overlap(bands, left)
+"""
+
+
 def similar_bags(sketches: DataFrame) -> DataFrame | None:
     """Components of similar bags: ``node`` and ``component``, without bags that stand alone or are the smallest.
 
@@ -205,23 +226,19 @@ def similar_bags(sketches: DataFrame) -> DataFrame | None:
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = keep(bands.join(shared, "band"), "bands")
     traits = ["n", *_PARITY]
-    weights = members.groupBy("a").agg(F.sum("size").alias("weight"))
+    weights = members.groupBy("a").agg(F.sum("size").alias("weight"), F.collect_set("band").alias("bands"))
     profile = known.groupBy(F.col("bag_id").alias("a")).agg(*(F.first(x).alias(x) for x in traits)).join(weights, "a")
     members = keep(members.drop("size").join(profile, "a").withColumn("component", F.col("a")), "members")
     bags = keep(known.groupBy("bag_id").agg(F.first("bag").alias("bag")).join(weights.select(F.col("a").alias("bag_id")), "bag_id", "left_semi"), "bags")
-    differing = " + ".join(f"bit_count({x} ^ other_{x})" for x in _PARITY)
-    similar = F.expr(f"a != b AND component != of AND least(n, m) >= {SIMILARITY} * greatest(n, m) AND {differing} <= (n + m) * {(1 - SIMILARITY) / (1 + SIMILARITY)} + 0.001")
     found, pivots = None, 1
     while not members.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "a"))
-        names = {"a": "b", "component": "of", "n": "m"} | {x: f"other_{x}" for x in _PARITY}
-        first = members.withColumn("rank", rank).where(F.col("rank") <= pivots).select("band", *(F.col(x).alias(y) for x, y in names.items()))
-        pairs = members.join(first, (members["band"] == first["band"]) & similar).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        first = keep(_pivots(members, pivots), "pivots")
+        pairs = members.join(first, (members["band"] == first["in_band"]) & F.expr(_WORTH_COMPARING)).select("a", "b")
         links = keep(_verified(pairs, bags), "similar")
         if found is not None:
             links = links.unionAll(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         found = components(links)
-        rest = members.drop("component").join(first.select("band", F.col("b").alias("a")), ["band", "a"], "left_anti")
+        rest = members.drop("component").join(first.select(F.col("in_band").alias("band"), F.col("b").alias("a")), ["band", "a"], "left_anti")
         rest = rest.join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
         unsettled = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
         members = keep(rest.join(unsettled, "band"), "members")
