@@ -217,7 +217,7 @@ def similar_bags(sketches: DataFrame) -> DataFrame | None:
     members that are not yet connected to them, and then leave the group.  A bag is
     central if it shares its bands with many others, as the source of copies does.
     Groups in which all members are connected are done.  The first pass has one pivot
-    in each group and each further pass four times as many, so that even a group
+    in each group and each further pass 16 times as many, so that even a group
     without any similar bags is done after few passes.
     """
     known = sketches.where("bag_id IS NOT NULL")
@@ -235,14 +235,15 @@ def similar_bags(sketches: DataFrame) -> DataFrame | None:
         first = keep(_pivots(members, pivots), "pivots")
         pairs = members.join(first, (members["band"] == first["in_band"]) & F.expr(_WORTH_COMPARING)).select("a", "b")
         links = keep(_verified(pairs, bags), "similar")
-        if found is not None:
-            links = links.unionAll(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        found = components(links)
-        rest = members.drop("component").join(first.select(F.col("in_band").alias("band"), F.col("b").alias("a")), ["band", "a"], "left_anti")
-        rest = rest.join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+        rest = members.join(first.select(F.col("in_band").alias("band"), F.col("b").alias("a")), ["band", "a"], "left_anti")
+        if not links.isEmpty():
+            if found is not None:
+                links = links.unionAll(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            found = components(links)
+            rest = rest.drop("component").join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
         unsettled = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
         members = keep(rest.join(unsettled, "band"), "members")
-        pivots *= 4
+        pivots *= 16
     return found
 
 
