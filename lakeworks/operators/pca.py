@@ -81,8 +81,12 @@ def _eigen_rows(matrix: list | np.ndarray | None, k: int) -> list[tuple]:
         return [(c + 1, None, None, None, None) for c in range(k)]
     values, vectors = np.linalg.eigh(m)
     order = np.argsort(-values, kind="stable")
-    values = values[order]
-    vectors = vectors[:, order]
+    return _component_rows(values[order], vectors[:, order])
+
+
+def _component_rows(values: np.ndarray, vectors: np.ndarray) -> list[tuple]:
+    """Output rows for descending eigenvalues and the matching columns of ``vectors``."""
+    k = len(values)
     total = float(values.sum())
     out = []
     running = 0.0
@@ -127,6 +131,44 @@ def pca_fit(df: DataFrame, cols: list[str], by: list[str] | None = None) -> Data
     return matrices.mapInPandas(solve, schema)
 
 
+def pca_fit_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``pca_fit`` over the whole table for columns of very different scales.
+
+    A covariance matrix squares the scales, so columns of small variance drown in
+    rounding.  Here the centred rows themselves are decomposed: every task reduces its
+    rows to a triangular factor of ``len(cols)`` rows, and one task stacks these small
+    factors and takes their singular values.  Rows with a null are left out; fewer than
+    two rows give NULL components.
+    """
+    k = len(cols)
+    ship_package(df.sparkSession)
+    centred = center(df.select(*cols).na.drop(), cols).select(*[F.col(f"{c}_c").alias(f"x{i}") for i, c in enumerate(cols)])
+
+    def reduce_rows(batches):
+        factor, n = np.zeros((0, k)), 0
+        for pdf in batches:
+            factor = np.linalg.qr(np.vstack([factor, pdf.to_numpy(dtype=float)]), mode="r")
+            n += len(pdf)
+        if n:
+            yield pd.DataFrame({"n": [n], "factor": [factor.ravel().tolist()]})
+
+    def solve(batches):
+        factor, n = np.zeros((0, k)), 0
+        for pdf in batches:
+            parts = [np.asarray(x, dtype=float).reshape(-1, k) for x in pdf["factor"]]
+            factor = np.linalg.qr(np.vstack([factor, *parts]), mode="r")
+            n += int(pdf["n"].sum())
+        if n < 2:
+            rows = _eigen_rows(None, k)
+        else:
+            _, singular, loadings = np.linalg.svd(np.vstack([factor, np.zeros((k, k))]), full_matrices=False)
+            rows = _component_rows(singular**2 / (n - 1), loadings.T)
+        yield pd.DataFrame(rows, columns=["component", "eigenvalue", "loadings", "explained", "cumulative"])
+
+    factors = centred.mapInPandas(reduce_rows, "n long, factor array<double>")
+    return factors.repartition(1).mapInPandas(solve, "component int, eigenvalue double, loadings array<double>, explained double, cumulative double")
+
+
 def pca_project(df: DataFrame, fit: DataFrame, cols: list[str], by: list[str] | None = None, prefix: str = "s") -> DataFrame:
     """Component scores of the centred rows: ``s1..sk`` = centred values dotted with each loading."""
     by = list(by or [])

@@ -14,7 +14,7 @@ from lakeworks.operators.ml import (
     stratified_split,
     train_forest,
 )
-from lakeworks.operators.pca import pca_fit
+from lakeworks.operators.pca import pca_fit_rows
 from lakeworks.plans.income import build_income_statement, clean_income
 from lakeworks.session import zone_path
 from lakeworks.sources.files import write_parquet
@@ -127,5 +127,4 @@ def batch_predict(spark: SparkSession, root: str, lake: str | None = None) -> Da
 
 def pca_fit_financials(spark: SparkSession, root: str) -> DataFrame:
     """Principal components of the 13 P&L features over all complete company-years."""
-    dataset = classifier_dataset(spark, root).na.drop(how="any", subset=FEATURES)
-    return pca_fit(dataset, FEATURES).select("component", "eigenvalue", "loadings", "explained", "cumulative")
+    return pca_fit_rows(classifier_dataset(spark, root), FEATURES)

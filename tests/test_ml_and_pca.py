@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators.ml import classification_report, confusion_matrix, score_summary, stratified_split
-from lakeworks.operators.pca import covariance, pca_fit, pca_project
+from lakeworks.operators.pca import covariance, pca_fit, pca_fit_rows, pca_project
 from lakeworks.plans import classifier
 
 
@@ -95,3 +95,16 @@ def test_pca_fit_financials_is_orthonormal(spark, sf001):
     assert np.allclose(vecs @ vecs.T, np.eye(13), atol=1e-6)
     assert list(fit["eigenvalue"]) == sorted(fit["eigenvalue"], reverse=True)
     assert fit["cumulative"].iloc[-1] == pytest.approx(1.0)
+
+
+def test_pca_fit_financials_equals_svd_of_centred_rows(spark, sf001):
+    rows = classifier.classifier_dataset(spark, sf001).select(*classifier.FEATURES).na.drop().toPandas().to_numpy(dtype=float)
+    expected = np.linalg.svd(rows - rows.mean(axis=0), compute_uv=False) ** 2 / (len(rows) - 1)
+    fit = classifier.pca_fit_financials(spark, sf001).orderBy("component").toPandas()
+    assert (fit.eigenvalue >= 0).all()
+    np.testing.assert_allclose(fit.eigenvalue[:8], expected[:8], rtol=1e-4)
+
+
+def test_pca_fit_rows_of_an_empty_table(spark):
+    fit = pca_fit_rows(spark.createDataFrame([(None, 1.0)], "a double, b double"), ["a", "b"]).collect()
+    assert [(r.component, r.eigenvalue) for r in fit] == [(1, None), (2, None)]
