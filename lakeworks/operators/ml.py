@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -60,7 +61,7 @@ def stratified_split(
     )
     drawn = df.withColumn("_u", keyed_uniform(seed, salt, *[F.col(k) for k in keys]))
     ranked = row_index(drawn, ["_u", *keys], partition_by=[label], name="_rank")
-    out = ranked.join(F.broadcast(quota), on=label, how="inner")
+    out = ranked.join(quota, on=label, how="inner")
     return out.withColumn(name, F.when(F.col("_rank") < F.col("_quota"), "test").otherwise("train")).drop(
         "_u", "_rank", "_quota"
     )
@@ -146,6 +147,17 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved at ``path``; any failure but a missing path is raised."""
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
@@ -173,7 +185,7 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str, classes: list[i
         .select(label, F.explode(lit_classes).alias(prediction))
     )
     return (
-        grid.join(F.broadcast(counts), on=[label, prediction], how="left")
+        grid.join(counts, on=[label, prediction], how="left")
         .select(F.col(label).cast("int"), F.col(prediction).cast("int"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     )
 

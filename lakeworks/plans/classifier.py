@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.ml import (
     load_model,
+    model_exists,
     predict,
     save_model,
     stratified_split,
@@ -42,7 +43,7 @@ MODEL_NAME = "sector_forest"
 def build_dataset(statement: DataFrame, sectors: DataFrame) -> DataFrame:
     """P&L features as doubles with the sector code as label; unlisted sectors drop out."""
     codes = sectors.select(F.col("sector_name").alias("sector"), F.col("sector_code").cast("int").alias("label"))
-    joined = statement.join(F.broadcast(codes), on="sector", how="inner")
+    joined = statement.join(codes, on="sector", how="inner")
     return joined.select(
         "company",
         "year",
@@ -116,12 +117,9 @@ def model_roundtrip(spark: SparkSession, root: str, lake: str | None = None) ->
 def batch_predict(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Score every company-year with the saved sector model (trained first if absent)."""
     path = _model_path(spark, lake)
-    try:
-        model = load_model(path)
-    except Exception:
+    if not model_exists(spark, path):
         sector_classifier(spark, root, lake)
-        model = load_model(path)
-    scored = predict(model, classifier_dataset(spark, root), FEATURES)
+    scored = predict(load_model(path), classifier_dataset(spark, root), FEATURES)
     return scored.select("company", "year", "prediction", "probability")
 
 

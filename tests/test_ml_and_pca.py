@@ -108,3 +108,12 @@ def test_pca_fit_financials_equals_svd_of_centred_rows(spark, sf001):
 def test_pca_fit_rows_of_an_empty_table(spark):
     fit = pca_fit_rows(spark.createDataFrame([(None, 1.0)], "a double, b double"), ["a", "b"]).collect()
     assert [(r.component, r.eigenvalue) for r in fit] == [(1, None), (2, None)]
+
+
+def test_a_damaged_model_is_not_replaced(spark, sf001, tmp_path):
+    metadata = tmp_path / "models" / classifier.MODEL_NAME / "metadata"
+    metadata.mkdir(parents=True)
+    (metadata / "part-00000").write_text("damaged for this test")
+    with pytest.raises(Exception):
+        classifier.batch_predict(spark, sf001, lake=str(tmp_path))
+    assert (metadata / "part-00000").read_text() == "damaged for this test"
