@@ -29,7 +29,8 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: A long string with its padding; what follows the "=" of an assignment is a string of its own.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,6}")
 #: Chance at which a test calls a random string not random, and the share of false reports.
 REJECT, FALSE_SHARE = 0.001, 0.01
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")

@@ -106,6 +106,15 @@ def test_secrets_patterns_and_random_strings():
     assert masked == f'#" # # # {word} é token: short'
 
 
+def test_keys_assigned_without_spaces_are_found():
+    # A key made up for this test.
+    key = "Zk3vQ9xT7bLmR2pYw8NcJ5hD1sGf6uAe"
+    for name in ("AWS_SECRET_ACCESS_KEY=", "PRIVATE_KEY=", "https://example.com/?sig="):
+        for padding in ("", "=="):
+            text = f"{name}{key}{padding}"
+            assert secrets.secret_spans(text) == [(len(name), secrets.KINDS.index("random"), len(text))]
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((400, 8)).astype("float32")
