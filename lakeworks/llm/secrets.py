@@ -6,9 +6,11 @@ the alphabet of their encoding, while names, words and numbers are not.  For eve
 long string, the encoding is inferred and three tests look for departures from
 randomness (chi-squared for an even use of the alphabet, the number of runs above and
 below its middle, and the correlation of neighbours).  A string that passes them has
-a p-value for being ordinary text all the same, which shrinks with its length.  Per
-document, the Benjamini-Hochberg procedure with weights in proportion to length picks
-the strings to report, so that few of them are false however many strings a text has.
+a p-value for being ordinary text all the same: its chance by the character pairs of
+ordinary strings, divided by its chance as a random key, which is small for short keys
+too.  Per document, the Benjamini-Hochberg procedure with weights in proportion to
+length picks the strings to report, so that few of them are false however many strings
+a text has.
 """
 
 from __future__ import annotations
@@ -34,16 +36,51 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,6}")
 #: Chance at which a test calls a random string not random, and the share of false reports.
 REJECT, FALSE_SHARE = 0.001, 0.01
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-#: Encodings, smallest first: letters in order, and how unevenly ordinary strings use them
-#: at least (k times the sum of squared shares, less 1).
+#: Encodings, smallest first.
 ALPHABETS = (
-    ("0123456789abcdef", 0.6),
-    ("0123456789ABCDEF", 0.6),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.8),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 1.4),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 1.4),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", 1.4),
+    "0123456789abcdef",
+    "0123456789ABCDEF",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
+#: How rare the letters a to z are at the start of a word (first group) and after each letter
+#: from a to z, as -10 log10 of their shares in base 36.  Counted in program code and in
+#: made-up prose with the letter habits of English, French, German and Spanish.
+_RARITY = (
+    "cgceadigdqmefdddnc9ahifpsr mgcdkohpdvkac9mgvab8ejnnly aoil7squdbv6ppbjvegnausver bvkq9pt7eyccoq7qsgl9fsvzny bkpe5okj8swesiarwfdfesmqkx "
+    "cmecgilngxrag9jhl7abljmemp apmkccmp6wrdqo8qu9gebtpxks dloq4sgdbvqeldgowd9fcmnvun 6iot5wpgazoipgapwffckpkzuq hjdgdigsnyqcd59irgbaxiulzj "
+    "8nin3nnnjnjnnn9knngmannnmn fnkk3mioarqeqfkjpjbmipdslr bnph68uw9yubspbmzqefesszcw 8fro4tvvdyskgoa9ysglgxwypy bkda9i9jexliohbmqkc8ijmzss "
+    "khecnikyhwkgd5hev8eeakhowu 7tml8humezrbsr9dv9jahoryfz oonnoppopppkpmpnnjko1poppp amii5ogkbylkhcanwdcchlmzit gqep5rocctmknnefqnb7evnxkz "
+    "bnkm8ou68zqjondlwbffcsnxgl ghim8ijpgztbd9hdq8caqpsezu 5qqt3qsr9uusnoiruqrsttqtuu aspjdqt56uujofdqvbfprsmrvu dp7obmrnbsshishalij5plrmhr "
+    "hhklcnohdssfgce6sh97olfrpp ejhl4nkkankhilfjmkij7mopmk"
+).split()
+#: Shares of small letters, capitals, digits and signs after each of these, as in program code but
+#: with more digits, which file names and links have.
+_NEXT_CLASS = ((0.89, 0.03, 0.01, 0.07), (0.28, 0.62, 0.02, 0.08), (0.08, 0.05, 0.67, 0.2), (0.62, 0.18, 0.07, 0.13))
+#: Share of letters that follow no habit, as in abbreviations and names.
+_ODD_LETTERS = 0.1
+
+
+def _pair_chances() -> dict[tuple[str, str], float]:
+    """Log10 of the chance of a character after another in ordinary strings."""
+    kind = lambda c: 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+    known, chances = ALPHABETS[-1] + "+/", {}
+    for a in known:
+        for b in known:
+            share = _NEXT_CLASS[kind(a)][kind(b)]
+            if b.isalpha():
+                begins = not a.isalpha() or (a.islower() and b.isupper())
+                rarity = _RARITY[0 if begins else ord(a.lower()) - 96][ord(b.lower()) - 97]
+                share *= (1 - _ODD_LETTERS) * 10 ** (-int(rarity, 36) / 10) + _ODD_LETTERS / 26
+            else:
+                share /= 10 if b.isdigit() else 4
+            chances[a, b] = math.log10(share)
+    return chances
+
+
+_CHANCES = _pair_chances()
 
 
 def _above(z: float) -> float:
@@ -55,10 +92,9 @@ def ordinary_p(text: str) -> float:
     """P-value for ``text`` being an ordinary string; 1 if any test calls it not random."""
     text = text.rstrip("=")
     used = set(text)
-    found = next(((a, d) for a, d in ALPHABETS if used <= set(a)), None)
-    if found is None or len(text) < 2 or _WORD.fullmatch(text):
+    alphabet = next((a for a in ALPHABETS if used <= set(a)), None)
+    if alphabet is None or len(text) < 2 or _WORD.fullmatch(text):
         return 1.0
-    alphabet, uneven = found
     n, k = len(text), len(alphabet)
     chi = k / n * sum(c * c for c in Counter(text).values()) - n
     spread = math.sqrt(2 * (k - 1) * (n - 1) / n)
@@ -72,8 +108,9 @@ def ordinary_p(text: str) -> float:
     tests = (_above((chi - (k - 1)) / spread), 2 * _above(abs(runs - expected) / deviation), 2 * _above(abs(serial)))
     if min(tests) * len(tests) < REJECT:
         return 1.0
-    center = (k - 1) + (n - 1) * uneven
-    return _above((center - chi) / (spread * math.sqrt(1 + 2 * uneven)))
+    # By Markov's inequality, ordinary strings have a ratio below p in a share of p at most.
+    ordinary = sum(_CHANCES[pair] for pair in zip(text, text[1:], strict=False))
+    return 10 ** min(0.0, ordinary + (n - 1) * math.log10(k))
 
 
 def random_strings(text: str) -> list[tuple[int, int]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -115,6 +116,25 @@ def test_keys_assigned_without_spaces_are_found():
             assert secrets.secret_spans(text) == [(len(name), secrets.KINDS.index("random"), len(text))]
 
 
+ORDINARY = (
+    "https://example.com/articles/annual-report-of-the-city-library get_user_profile_by_account_id IMG_20240311_184512_holiday "
+    "src/main/java/org/example/ServiceFactory application/x-www-form-urlencoded AbstractSingletonProxyFactoryBean "
+    "de/nachrichten/wirtschaft/unternehmen 2024-01-15-quarterly-results-summary 550e8400-e29b-41d4-a716-446655440000 MAX_CONNECTIONS_PER_ROUTE_V2"
+)
+
+
+@pytest.mark.parametrize("letters", [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/"])
+def test_most_random_keys_are_found(letters):
+    # Keys made up for this test.
+    draw = random.Random(1)
+    assert secrets.secret_spans(ORDINARY) == []
+    for size in (20, 24, 32, 40, 64):
+        keys = ["".join(draw.choices(letters, k=size)) for _ in range(200)]
+        for before in ("", ORDINARY + " "):
+            found = sum((len(before), 3, len(before) + size) in secrets.secret_spans(before + key) for key in keys)
+            assert found >= 190, (size, before, found)
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((400, 8)).astype("float32")
