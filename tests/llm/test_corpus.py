@@ -123,7 +123,7 @@ ORDINARY = (
 )
 
 
-@pytest.mark.parametrize("letters", [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/"])
+@pytest.mark.parametrize("letters", [x + string.digits for x in (string.ascii_letters, string.ascii_letters + "+/", string.ascii_lowercase, string.ascii_uppercase)])
 def test_most_random_keys_are_found(letters):
     # Keys made up for this test.
     draw = random.Random(1)
