@@ -1,13 +1,14 @@
-"""Scoring texts with an interpolated, modified Kneser-Ney bigram model.
+"""Scoring texts with an interpolated, modified Kneser-Ney trigram model.
 
-Counts are gathered in Spark and stored as sorted arrays of 64-bit hashes, split by
-ranges of hash values into files of the shared folder.  Workers map these files into
+Counts are gathered in Spark and stored as sorted arrays of 64-bit keys, split by
+ranges of keys into files of the shared folder.  Workers map these files into
 memory, look up whole batches in sorted order and so touch only the pages they need;
 no machine has to hold the model.  The vocabulary has no cut-off and the model grows
 with the corpus.
 
 Tokens are words (runs without ASCII white space, A to Z in lower case) and one end
-after each text, which also precedes the first word.
+after each text, which also precedes the first word.  A text's first token is judged by
+this end alone and every other by the two tokens before it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
 import numpy as np
@@ -62,6 +64,45 @@ def _map(path: str, kind: str) -> np.ndarray:
     return np.memmap(path, dtype=kind, mode="r") if os.path.getsize(path) else np.zeros(0, dtype=kind)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones, and so on: zeros lie together and take little room when compressed."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _joined(planes: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit keys by their distances."""
+    return _planes(np.diff(keys.astype("<u8", copy=False), prepend=np.uint64(0)))
+
+
+def _walked(steps: bytes) -> np.ndarray:
+    return np.cumsum(_joined(steps, "<u8"), dtype=np.uint64)
+
+
+class _Counts:
+    """Counts in a file, one byte each; the few from 255 on have their places and values in two more files."""
+
+    def __init__(self, path: str):
+        self.low, self.at, self.high = (_map(f"{path}.{name}", kind) for name, kind in (("low", "u1"), ("at", "<i8"), ("high", "<i8")))
+
+    @staticmethod
+    def save(path: str, values: np.ndarray) -> None:
+        at = np.flatnonzero(values >= 255)
+        _save(f"{path}.low", np.minimum(values, 255).astype("u1"))
+        _save(f"{path}.at", at.astype("<i8"))
+        _save(f"{path}.high", values[at].astype("<i8"))
+
+    def take(self, at: np.ndarray) -> np.ndarray:
+        found = self.low[at].astype(np.int64)
+        large = found == 255
+        if large.any():
+            found[large] = self.high[np.searchsorted(self.at, at[large])]
+        return found
+
+
 def _total(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of the values (one row each) of each."""
     order = np.argsort(keys, kind="stable")
@@ -72,59 +113,63 @@ def _total(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class HashArrays:
-    """Sorted hashes with counts, in one pair of files for each range of hash values."""
+    """Sorted keys with counts, in files for each range of keys; ``begins`` has the first key of each range."""
 
     folder: str
+    begins: np.ndarray
     sizes: list[int]
     _open: dict = field(default_factory=dict)
 
     def __getstate__(self):
-        return {"folder": self.folder, "sizes": self.sizes, "_open": {}}
-
-    def cut(self, hashes: np.ndarray) -> np.ndarray:
-        """Where each file's range begins in sorted hashes."""
-        n = len(self.sizes)
-        return np.searchsorted(hashes, np.array([(i << 64) // n for i in range(n)], dtype=np.uint64)).tolist() + [len(hashes)]
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place in the order of all hashes (-1 if missing) and count (0 if missing) of each hash."""
-        wanted, back = np.unique(hashes, return_inverse=True)
+        return self.__dict__ | {"_open": {}}
+
+    @property
+    def starts(self) -> np.ndarray:
+        """The place of each file's first key in the order of all keys, and the number of keys."""
+        return np.concatenate(([0], np.cumsum(self.sizes, dtype=np.int64)))
+
+    def cut(self, keys: np.ndarray) -> list[int]:
+        """Where each file's range begins in sorted keys."""
+        return [*np.searchsorted(keys, self.begins).tolist(), len(keys)]
+
+    def file(self, i: int) -> tuple[np.ndarray, _Counts]:
+        """Keys and counts of a file that is not empty."""
+        if i not in self._open:
+            self._open[i] = _map(f"{self.folder}/{i}.keys", "<u8"), _Counts(f"{self.folder}/{i}")
+        return self._open[i]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place in the order of all keys (-1 if missing) and count (0 if missing) of each key."""
+        wanted, back = np.unique(keys, return_inverse=True)
         place, count = np.full(len(wanted), -1, dtype=np.int64), np.zeros(len(wanted), dtype=np.int64)
         cuts, before = self.cut(wanted), 0
         for i, size in enumerate(self.sizes):
             part = slice(cuts[i], cuts[i + 1])
             if size and cuts[i + 1] > cuts[i]:
-                if i not in self._open:
-                    self._open[i] = _map(f"{self.folder}/{i}.hash", "<u8"), _map(f"{self.folder}/{i}.count", "<u4")
-                stored, counts = self._open[i]
+                stored, counts = self.file(i)
                 at = np.minimum(np.searchsorted(stored, wanted[part]), size - 1)
                 hit = stored[at] == wanted[part]
-                place[part], count[part] = np.where(hit, at + before, -1), np.where(hit, counts[at], 0)
+                place[part], count[part] = np.where(hit, at + before, -1), np.where(hit, counts.take(at), 0)
             before += size
         return place[back], count[back]
 
 
-def _count(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], folder: str, then: Callable[[int, np.ndarray, np.ndarray], list[tuple]], schema: str) -> DataFrame:
-    """Count the hashes of all texts into ``HashArrays`` files; returns the rows that ``then`` makes of each file.
-
-    The number of files is that of Spark's shuffle partitions, which follows the data.
-    """
-    files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = HashArrays(folder, [0] * files)
+def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], folder: str, begins: np.ndarray) -> tuple[HashArrays, int, list[int]]:
+    """Count the keys of all texts into files; also returns the sum of all counts and how many keys occur once to four times."""
+    ranges = HashArrays(folder, begins, [0] * len(begins))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            cuts = ranges.cut(hashes)
-            used = [i for i in range(files) if cuts[i + 1] > cuts[i]]
-            blocks = [[x[cuts[i] : cuts[i + 1]].tobytes() for i in used] for x in (hashes, counts.astype("<u4"))]
-            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(x, pa.binary()) for x in blocks)], ["file", "hashes", "counts"])
+            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            parts = [(i, slice(a, b)) for i, (a, b) in enumerate(pairwise(ranges.cut(keys))) if b > a]
+            columns = [i for i, _ in parts], [_steps(keys[x]) for _, x in parts], [_planes(counts[x].astype("<u4")) for _, x in parts]
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["file", "keys", "counts"])
 
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                waiting.append(hashes_of(part.column(0)))
+                waiting.append(keys_of(part.column(0)))
                 if sum(map(len, waiting)) >= GATHERED:
                     yield flush()
                     waiting.clear()
@@ -133,15 +178,18 @@ def _count(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], folder:
 
     def merge(table: pa.Table) -> pa.Table:
         file = table["file"][0].as_py()
-        hashes, counts = (np.concatenate([np.frombuffer(x.as_py(), dtype=kind) for x in table[name]]) for name, kind in (("hashes", "<u8"), ("counts", "<u4")))
-        hashes, counts = _total(hashes, counts.astype(np.int64))
+        keys, counts = np.concatenate([_walked(x.as_py()) for x in table["keys"]]), np.concatenate([_joined(x.as_py(), "<u4") for x in table["counts"]])
+        keys, counts = _total(keys, counts.astype(np.int64))
         os.makedirs(folder, exist_ok=True)
-        _save(f"{folder}/{file}.hash", hashes)
-        _save(f"{folder}/{file}.count", np.minimum(counts, 0xFFFFFFFF).astype("<u4"))
-        return pa.Table.from_pylist([dict(zip(names.names, row, strict=True)) for row in then(file, hashes, counts)], schema=names)
+        _save(f"{folder}/{file}.keys", keys)
+        _Counts.save(f"{folder}/{file}", counts)
+        few = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+        return pa.table({"file": pa.array([file], pa.int32()), "size": [len(keys)], "total": [int(counts.sum())], "few": pa.array([few], pa.list_(pa.int64()))})
 
-    names = pa.schema([(x.split()[0], {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[x.split()[1]]) for x in schema.split(", ")])
-    return docs.mapInArrow(gather, "file int, hashes binary, counts binary").groupBy("file").applyInArrow(merge, schema)
+    rows = docs.mapInArrow(gather, "file int, keys binary, counts binary").groupBy("file").applyInArrow(merge, "file int, size long, total long, few array<long>").collect()
+    for row in rows:
+        ranges.sizes[row["file"]] = row["size"]
+    return ranges, sum(row["total"] for row in rows), np.sum([row["few"] for row in rows] or [[0] * 4], axis=0).tolist()
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -154,70 +202,96 @@ def discounts(n: list[int]) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class Rows:
+    """Some numbers for each word or pair, in files for each range of them."""
+
+    folder: str
+    starts: np.ndarray
+    width: int
+    _open: dict = field(default_factory=dict)
+
+    def __getstate__(self):
+        return self.__dict__ | {"_open": {}}
+
+    def save(self, i: int, values: np.ndarray) -> None:
+        os.makedirs(self.folder, exist_ok=True)
+        _Counts.save(f"{self.folder}/{i}", values.reshape(-1))
+
+    def find(self, places: np.ndarray) -> np.ndarray:
+        """The numbers of each place; zeros for -1."""
+        wanted, back = np.unique(places, return_inverse=True)
+        out = np.zeros((len(wanted), self.width), dtype=np.int64)
+        for i, (a, b) in enumerate(pairwise(np.searchsorted(wanted, self.starts))):
+            if b > a:
+                if i not in self._open:
+                    self._open[i] = _Counts(f"{self.folder}/{i}")
+                at = (wanted[a:b, None] - self.starts[i]) * self.width + np.arange(self.width)
+                out[a:b] = self._open[i].take(at.reshape(-1)).reshape(-1, self.width)
+        return out[back]
+
+
+@dataclass
+class TrigramModel:
     """Files and totals of a trained model.
 
-    Words have numbers in the order of their hashes.  ``around`` has four numbers for
-    each word: how many different words follow it once, twice, or more often, and how
-    many different words precede it.
+    Words and pairs have numbers in the order of their keys.  A pair's weight is how many
+    different words precede it, or its count if it begins with an end, which nothing
+    precedes.  ``after_pairs`` has how many different words follow each pair once, twice,
+    or more often.  ``around`` has for each word how many pairs that begin with it weigh 1,
+    2, or more, their total weight, and how many different words precede the word.
+    Discounts are those of triples, pairs and words.
     """
 
     words: HashArrays
     pairs: HashArrays
-    around: str
+    triples: HashArrays
+    after_pairs: Rows
+    weights: Rows
+    around: Rows
     tokens: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: list[np.ndarray]
     kinds: int
     left_over: float
-    _table: list = field(default_factory=list)
-
-    def __getstate__(self):
-        return self.__dict__ | {"_table": []}
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Tokens, known tokens, and log10 probabilities by single words and by the model, per text."""
         hashes, starts = tokens_of(texts)
         ids, counts = self.words.find(hashes)
-        before, context = np.roll(ids, 1), np.roll(counts, 1)
-        before[starts], context[starts] = ids[-1:], counts[-1:]
+        before = _previous(ids, starts, ids[-1:])
         vocabulary = sum(self.words.sizes)
         base = np.log10((counts + 1) / ((self.tokens + 1) * (vocabulary + 1)))
-        if not self._table and vocabulary:
-            self._table.append(_Rows(self.around, self.words.sizes))
-        around = self._table[0].find(ids) if vocabulary else np.zeros((len(ids), 4), dtype=np.int64)
-        follow = self._table[0].find(before)[:, :3] if vocabulary else around[:, :3]
-        precede = around[:, 3]
-        single = (precede - self.word_discounts[np.minimum(precede, 3)]) / max(self.kinds, 1) + self.left_over / (vocabulary + 1)
-        _, both = self.pairs.find(pair_hashes(before, ids)) if self.tokens else (None, np.zeros(len(ids), dtype=np.int64))
-        both = np.where((before >= 0) & (ids >= 0), both, 0)
-        seen = np.maximum(context, 1)
-        kept = np.where(before >= 0, follow @ self.pair_discounts[1:] / seen, 1.0)
-        full = np.log10((both - self.pair_discounts[np.minimum(both, 3)]) / seen + kept * single)
+        of_triples, of_pairs, of_words = self.discounts
+
+        precede = self.around.find(ids)[:, 4]
+        chance = (precede - of_words[np.minimum(precede, 3)]) / max(self.kinds, 1) + self.left_over / (vocabulary + 1)
+
+        pairs, seen = self.pairs.find(pair_keys(before, ids))
+        pairs, seen = np.where((before >= 0) & (ids >= 0), (pairs, seen), [[-1], [0]])
+        weight, follow = self.weights.find(pairs)[:, 0], self.around.find(before)
+        chance = _interpolated(weight, follow[:, 3], follow[:, :3], of_pairs, chance)
+
+        context, seen = _previous(pairs, starts, -1), _previous(seen, starts, 0)
+        known = (context >= 0) & (ids >= 0)
+        triples = np.zeros(len(ids), dtype=np.int64)
+        triples[known] = self.triples.find(triple_keys(context[known], ids[known], vocabulary))[1]
+        full = np.log10(_interpolated(triples, seen, self.after_pairs.find(context), of_triples, chance))
+
         ends = np.append(starts[1:], len(ids))
         sums = {"n_known": (counts > 0).astype(np.int64), "base_score": base, "score": full}
         return {"n_tokens": ends - starts} | {name: np.add.reduceat(x, starts) if len(starts) else x for name, x in sums.items()}
 
 
-@dataclass
-class _Rows:
-    """Four numbers for each word, in one file for each range of words."""
+def _previous(values: np.ndarray, starts: np.ndarray, first: np.ndarray | int) -> np.ndarray:
+    """The value of the token before each one, and ``first`` at the beginning of texts."""
+    before = np.roll(values, 1)
+    before[starts] = first
+    return before
 
-    folder: str
-    sizes: list[int]
 
-    def __post_init__(self):
-        self.files = [_map(f"{self.folder}/{i}.around", "<u4").reshape(-1, 4) if n else None for i, n in enumerate(self.sizes)]
-        self.starts = np.concatenate(([0], np.cumsum(self.sizes)))
-
-    def find(self, ids: np.ndarray) -> np.ndarray:
-        wanted, back = np.unique(ids, return_inverse=True)
-        out = np.zeros((len(wanted), 4), dtype=np.int64)
-        cuts = np.searchsorted(wanted, self.starts)
-        for i, file in enumerate(self.files):
-            if cuts[i + 1] > cuts[i]:
-                out[cuts[i] : cuts[i + 1]] = file[wanted[cuts[i] : cuts[i + 1]] - self.starts[i]]
-        return out[back]
+def _interpolated(count: np.ndarray, total: np.ndarray, follow: np.ndarray, less: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chances after a context with this total; what the discounts take goes by the chances after the shorter context."""
+    kept = np.where(total > 0, follow @ less[1:] / np.maximum(total, 1), 1.0)
+    return (count - less[np.minimum(count, 3)]) / np.maximum(total, 1) + kept * shorter
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -226,84 +300,117 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, splits[1:], _END_WORD), splits[:-1] + np.arange(len(splits) - 1)
 
 
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Hashes of pairs of word numbers below 2**32, each different."""
     return mix(first.astype(np.uint64) << np.uint64(32) | (second.astype(np.uint64) & np.uint64(0xFFFFFFFF)))
 
 
-def train(docs: DataFrame, text_column: str = "text") -> BigramModel:
+def triple_keys(pairs: np.ndarray, words: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Keys of a pair's number and the next word's, each different, in the order of the pairs."""
+    return pairs.astype(np.uint64) << np.uint64(vocabulary.bit_length()) | words.astype(np.uint64)
+
+
+def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
     """Count all texts of ``docs`` and return the model, whose files stay in the shared folder.
 
     Null and empty texts count as one end each.  An empty table gives a model that knows no word.
+    The number of files is that of Spark's shuffle partitions, which follows the data.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    folder = shared_path(new_folder(spark, "bigrams"))
+    folder = shared_path(new_folder(spark, "trigrams"))
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    even = np.array([(i << 64) // files for i in range(files)], dtype=np.uint64)
     texts = docs.select(text_column)
 
-    def found(rows: list, name: str) -> list[int]:
-        by_file = {row["file"]: row[name] for row in rows}
-        return [by_file.get(i, 0) for i in range(files)]
-
-    rows = _count(texts, lambda x: tokens_of(x)[0], f"{folder}/words", lambda i, h, c: [(i, len(h), int(c.sum()))], "file int, size long, total long").collect()
-    words = HashArrays(f"{folder}/words", found(rows, "size"))
-    tokens = sum(row["total"] for row in rows)
-    if sum(words.sizes) >= 1 << 32:
+    words, tokens, _ = _count(texts, lambda x: tokens_of(x)[0], f"{folder}/words", even)
+    vocabulary = sum(words.sizes)
+    if vocabulary >= 1 << 32:
         raise ValueError("the vocabulary has more than 2**32 words")
-    starts = np.concatenate(([0], np.cumsum(words.sizes)))
 
-    def pairs_of(texts: pa.Array) -> np.ndarray:
+    def pairs_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, begin = tokens_of(texts)
         ids = words.find(hashes)[0]
-        before = np.roll(ids, 1)
-        before[begin] = ids[-1:]
-        return pair_hashes(before, ids)
-
-    def summary(file: int, hashes: np.ndarray, counts: np.ndarray) -> list[tuple]:
-        """Numbers for both words of each pair, by the file of the word; in file -1, how many pairs occur once to four times."""
-        keys = unmix(hashes)
-        first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        values = np.zeros((2 * len(keys), 4), dtype=np.int64)
-        values[np.arange(len(keys)), np.minimum(counts, 3) - 1] = 1
-        values[len(keys) :, 3] = 1
-        ids, values = _total(np.concatenate([first, second]), values)
-        cuts = np.searchsorted(ids, starts)
-        out = [(i, len(keys), file, ids[a:b].astype("<u4").tobytes(), values[a:b].astype("<u4").T.tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-        return [*out, (-1, len(keys), file, np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype("<u4").tobytes(), b"")]
+        return pair_keys(_previous(ids, begin, ids[-1:]), ids), ids, begin
+
+    pairs, _, _ = _count(texts, lambda x: pairs_of(x)[0], f"{folder}/pairs", even)
+    if sum(pairs.sizes).bit_length() + vocabulary.bit_length() > 64:
+        raise ValueError("the numbers of a pair and a word have more than 64 bits")
+
+    def triples_of(texts: pa.Array) -> np.ndarray:
+        keys, ids, begin = pairs_of(texts)
+        return np.delete(triple_keys(_previous(pairs.find(keys)[0], begin, 0), ids, vocabulary), begin)
+
+    begins = triple_keys(pairs.starts[:-1], np.zeros(files), vocabulary)
+    triples, _, of_triples = _count(texts, triples_of, f"{folder}/triples", begins)
+    after_pairs, weights, around = Rows(f"{folder}/after", pairs.starts, 3), Rows(f"{folder}/weights", pairs.starts, 1), Rows(f"{folder}/around", words.starts, 5)
+
+    def precede(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each file of triples, save what follows its pairs; returns the pairs at the end of its triples, by their file."""
+        for file in (i for batch in batches for i in batch.column(0).to_pylist()):
+            found = {file: (b"", b"")}
+            if triples.sizes[file]:
+                keys, counts = triples.file(file)
+                level = np.minimum(counts.low, 3)
+                context = (keys >> np.uint64(vocabulary.bit_length())).astype(np.int64) - pairs.starts[file]
+                after_pairs.save(file, np.stack([np.bincount(context[level == k], minlength=pairs.sizes[file]) for k in (1, 2, 3)], axis=1))
+                middle = unmix(pairs.file(file)[0][context]) & np.uint64(0xFFFFFFFF)
+                last = keys & np.uint64((1 << vocabulary.bit_length()) - 1)
+                places, n = np.unique(pairs.find(pair_keys(middle, last))[0], return_counts=True)
+                cuts = np.searchsorted(places, pairs.starts)
+                found |= {i: (_steps(places[a:b]), _planes(n[a:b].astype("<u4"))) for i, (a, b) in enumerate(pairwise(cuts)) if b > a}
+            elif pairs.sizes[file]:
+                after_pairs.save(file, np.zeros((pairs.sizes[file], 3), dtype=np.int64))
+            columns = zip(*((i, *x) for i, x in found.items()), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["of", "places", "n"])
+
+    def weigh(table: pa.Table) -> pa.Table:
+        """Save the weights of a file's pairs; returns numbers for both words of each pair, by the file of the word."""
+        file, rows = table["of"][0].as_py(), []
+        if pairs.sizes[file]:
+            keys, counts = pairs.file(file)
+            weight = np.zeros(len(keys), dtype=np.int64)
+            for places, n in zip(table["places"], table["n"], strict=True):
+                weight[_walked(places.as_py()).astype(np.int64) - pairs.starts[file]] += _joined(n.as_py(), "<u4")
+            both = unmix(keys)
+            first, second = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            # The end has the smallest hash, so its number is 0.
+            begin = np.flatnonzero(first == 0)
+            weight[begin] = counts.take(begin)
+            weights.save(file, weight)
+            values = np.zeros((2 * len(keys), 7), dtype=np.int64)
+            values[: len(keys), :4] = np.stack([weight == 1, weight == 2, weight >= 3, weight], axis=1)
+            values[: len(keys), 5:] = np.stack([weight == 3, weight == 4], axis=1)
+            values[len(keys) :, 4] = 1
+            ids, values = _total(np.concatenate([first, second]), values)
+            rows = [(i, _steps(ids[a:b]), _planes(values[a:b].T.reshape(-1))) for i, (a, b) in enumerate(pairwise(np.searchsorted(ids, words.starts))) if b > a]
+        columns = list(zip(*rows, strict=True)) or [[], [], []]
+        return pa.table([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["of", "ids", "sums"])
 
     def surround(table: pa.Table) -> pa.Table:
+        """Save the numbers of a file's words; returns how many pairs weigh 1 to 4, how many words follow 1 to 4 and more, and all pairs."""
         file = table["of"][0].as_py()
-        if file < 0:
-            n = np.sum([np.frombuffer(x.as_py(), dtype="<u4").astype(np.int64) for x in table["ids"]], axis=0)
-            sizes = np.zeros(files, dtype=np.int64)
-            sizes[table["file"].to_numpy()] = table["size"].to_numpy()
-            return pa.table({"of": pa.array([-1], pa.int32()), "n": pa.array([n.tolist()], pa.list_(pa.int64())), "sizes": pa.array([sizes.tolist()], pa.list_(pa.int64()))})
-        around = np.zeros((words.sizes[file], 4), dtype=np.int64)
-        for ids, values in zip(table["ids"], table["values"], strict=True):
-            at = np.frombuffer(ids.as_py(), dtype="<u4").astype(np.int64) - starts[file]
-            around[at] += np.frombuffer(values.as_py(), dtype="<u4").reshape(4, -1).T
-        os.makedirs(f"{folder}/around", exist_ok=True)
-        _save(f"{folder}/around/{file}.around", around.astype("<u4"))
-        n = np.bincount(np.minimum(around[:, 3], 5), minlength=6)[1:].tolist()
-        return pa.table({"of": pa.array([file], pa.int32()), "n": pa.array([[*n, int(around[:, 3].sum())]], pa.list_(pa.int64())), "sizes": pa.array([[]], pa.list_(pa.int64()))})
-
-    pairs = _count(texts, pairs_of, f"{folder}/pairs", summary, "of int, size long, file int, ids binary, values binary")
-    rows = pairs.groupBy("of").applyInArrow(surround, "of int, n array<long>, sizes array<long>").collect()
-    total = next((row for row in rows if row["of"] < 0), None)
-    singles = np.sum([row["n"] for row in rows if row["of"] >= 0] or [[0] * 6], axis=0).tolist()
-    less, kinds = discounts(singles[:4]), singles[5]
-    left_over = float(np.dot(less[1:], [singles[0], singles[1], sum(singles[2:5])]) / kinds) if kinds else 1.0
-    return BigramModel(
-        words, HashArrays(f"{folder}/pairs", total["sizes"] if total else [0] * files), f"{folder}/around", tokens, discounts(total["n"] if total else [0] * 4), less, kinds, left_over
-    )
-
-
-def score_texts(docs: DataFrame, model: BigramModel, text_column: str = "text") -> DataFrame:
+        total = np.zeros((words.sizes[file], 7), dtype=np.int64)
+        for ids, sums in zip(table["ids"], table["sums"], strict=True):
+            total[_walked(ids.as_py()).astype(np.int64) - words.starts[file]] += _joined(sums.as_py(), "<i8").reshape(7, -1).T
+        around.save(file, total[:, :5])
+        n = [*total[:, [0, 1, 5, 6]].sum(axis=0).tolist(), *np.bincount(np.minimum(total[:, 4], 5), minlength=6)[1:].tolist(), int(total[:, 4].sum())]
+        return pa.table({"n": pa.array([n], pa.list_(pa.int64()))})
+
+    ends = spark.range(0, files, 1, files).mapInArrow(precede, "of int, places binary, n binary")
+    sums = ends.groupBy("of").applyInArrow(weigh, "of int, ids binary, sums binary").groupBy("of").applyInArrow(surround, "n array<long>").collect()
+    n = np.sum([row["n"] for row in sums] or [[0] * 10], axis=0).tolist()
+    singles, kinds = n[4:9], n[9]
+    less = discounts(singles[:4])
+    left_over = float(np.dot(less[1:], [singles[0], singles[1], sum(singles[2:])]) / kinds) if kinds else 1.0
+    return TrigramModel(words, pairs, triples, after_pairs, weights, around, tokens, [discounts(of_triples), discounts(n[:4]), less], kinds, left_over)
+
+
+def score_texts(docs: DataFrame, model: TrigramModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each whole text.
 
     ``base_score`` is the log10 probability by counts of single tokens with one added to
-    each, ``score`` that of the bigram model; a text's perplexity is 10 to the power of
+    each, ``score`` that of the trigram model; a text's perplexity is 10 to the power of
     ``-score / n_tokens``.  Columns that already have these names are replaced.
     """
     ship_package(docs.sparkSession)

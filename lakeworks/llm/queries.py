@@ -63,7 +63,7 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Log10 probability of each document by a bigram model of six sevenths of the documents."""
+    """Log10 probability of each document by a trigram model of six sevenths of the documents."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     held_out = ngram_model.held_out(F.col("doc_id"))
     model = ngram_model.train(docs.where(~held_out))

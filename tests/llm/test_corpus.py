@@ -177,7 +177,7 @@ def test_packing_holds_every_token_once(odd_docs, reference_tokenizer):
     assert sum(n for _, _, n, _, _ in packing.pack(sizes, 16)) == sizes.sum()
 
 
-def test_bigram_scores(spark, odd_docs):
+def test_model_scores(spark, odd_docs):
     texts = ["a b a b c", "a b", None, "c c a", "b a b"]
     model = ngram_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     tokens = [w for t in texts for w in [*(t or "").split(), "</s>"]]
@@ -192,6 +192,39 @@ def test_bigram_scores(spark, odd_docs):
     assert ngram_model.train(odd_docs.limit(0)).score(pa.array(["x"]))["n_known"].tolist() == [0]
 
 
+def kneser_ney(texts: list[list[str]], context: list[str], word: str) -> float:
+    """The chance of a word by the definition, from lists of all n-grams."""
+    lines = [["</s>", *t, "</s>"] for t in texts]
+    triples = Counter(x for t in lines for x in zip(t, t[1:], t[2:], strict=False))
+    raw = Counter(x for t in lines for x in zip(t, t[1:], strict=False))
+    pairs = Counter({x: n if x[0] == "</s>" else sum(t[1:] == x for t in triples) for x, n in raw.items()})
+    words = Counter(x[1] for x in raw)
+
+    def level(counts: Counter, before: tuple, shorter: float) -> float:
+        less = ngram_model.discounts([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)])
+        after = {x[-1]: n for x, n in counts.items() if x[:-1] == before}
+        if not after:
+            return shorter
+        n = after.get(word, 0)
+        return (n - less[min(n, 3)] + sum(less[min(k, 3)] for k in after.values()) * shorter) / sum(after.values())
+
+    chance = level(Counter({(x,): n for x, n in words.items()}), (), 1 / (len(words) + 1))
+    chance = level(pairs, tuple(context[-1:]), chance)
+    return level(triples, tuple(context), chance) if len(context) == 2 else chance
+
+
+def test_scores_use_two_words_of_context(spark):
+    rng = random.Random(4)
+    texts = [rng.choices("abcdefg", [9, 6, 4, 3, 2, 1, 1], k=rng.randint(0, 12)) for _ in range(60)] + [["a"] * 300]
+    model = ngram_model.train(spark.createDataFrame([(" ".join(t),) for t in texts], "text string").repartition(3))
+    asked = [list("abcab"), list("gfgz"), [], list("zab"), ["a"] * 4]
+    for text, score in zip(asked, model.score(pa.array([" ".join(t) for t in asked]))["score"], strict=True):
+        line = ["</s>", *text, "</s>"]
+        expected = sum(math.log10(kneser_ney(texts, line[max(i - 2, 0) : i], line[i])) for i in range(1, len(line)))
+        assert abs(score - expected) < 1e-9
+    assert abs(sum(kneser_ney(texts, ["a", "b"], w) for w in [*"abcdefgz", "</s>"]) - 1) < 1e-9
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up texts; "nasty" stands for an insult.
     rng = random.Random(4)
