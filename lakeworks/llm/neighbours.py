@@ -7,6 +7,7 @@ are indexed.  A query searches all trees at once: one priority queue holds the b
 not taken, nearest first by how far the query is from their thresholds, until enough
 leaves are visited.  How many are enough is measured on the sample against brute force:
 few where vectors form groups, many where they are spread evenly in all directions.
+A query whose leaves are nearly empty goes on until they hold enough other rows.
 Candidates from these leaves are ranked by exact cosine.
 """
 
@@ -55,18 +56,20 @@ class Forest:
             node = 2 * node + 1 + (vectors @ self.directions[:, level].T > self.thresholds[trees, node])
         return node - (2**self.depth - 1) + trees * 2**self.depth
 
-    def search(self, vector: np.ndarray, visited: int) -> list[int]:
-        """The leaves to visit for one query, nearest first."""
+    def search(self, vector: np.ndarray, visited: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The leaves to visit for one query, nearest first: ``visited``, or more until those of one tree hold ``rows`` rows by ``sizes``."""
         place = self.directions @ vector
         queue = [(0.0, tree, 0, 0) for tree in range(len(place))]
         found: list[int] = []
-        while queue and len(found) < visited:
+        held = [0] * len(place)
+        while queue and (len(found) < visited or max(held) < rows):
             far, tree, level, node = heapq.heappop(queue)
             while level < self.depth:
                 gap = place[tree, level] - self.thresholds[tree, node]
                 heapq.heappush(queue, (far + gap * gap, tree, level + 1, 2 * node + 1 + (gap <= 0)))
                 node, level = 2 * node + 1 + int(gap > 0), level + 1
             found.append(int(node) - (2**self.depth - 1) + tree * 2**self.depth)
+            held[tree] += 0 if sizes is None else int(sizes[found[-1]])
         return found
 
 
@@ -124,9 +127,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec
     Returns ``query_id``, ``rank`` (from 1), ``id_column`` and ``score`` (cosine in double
     precision); ties go to the smaller id.  A query's candidates are all rows with another
     id.  Vectors that are null, zero, or have null or non-finite components take no part,
-    nor do rows without an id; all others must have the same length.  Of rows that repeat
-    an id, the nearest counts.  A query with fewer than ``k`` candidates in the leaves that
-    it visits gets all that are there.
+    nor do rows without an id; all others must have the same length.  Of rows an id, the nearest counts.  Only a query with fewer than ``k`` candidates in the whole
+    table gets fewer rows.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -140,6 +142,18 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec
     forest = grow(sample, total)
     visited = leaves_to_visit(forest, sample, k)
 
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
+                leaves = pa.array(forest.leaves(_unit(_matrix(part.column(1)))).tolist(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column(0), leaves], ["id", "leaves"])
+
+    # Each id counts once in a tree, so that rows which repeat an id do not pass for more candidates.
+    settled = rows.mapInArrow(settle, f"id {rows.schema['id'].dataType.simpleString()}, leaves array<long>").groupBy("id").agg(F.min("leaves").alias("leaves"))
+    sizes_of = np.zeros(TREES * 2**forest.depth, dtype=np.int64)
+    for leaf, n in settled.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
+        sizes_of[leaf] = n
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
@@ -147,7 +161,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec
                 leaves = forest.leaves(unit)
                 at, leaf, query = np.repeat(np.arange(len(part)), TREES), leaves.reshape(-1), np.zeros(leaves.size, dtype=bool)
                 asked = np.flatnonzero(part.column(2).to_numpy(zero_copy_only=False))
-                probes = [forest.search(unit[i], visited) for i in asked]
+                probes = [forest.search(unit[i], visited, sizes_of, k + 1) for i in asked]
                 at = np.concatenate([at, np.repeat(asked, [len(x) for x in probes]).astype(np.int64)])
                 leaf = np.concatenate([leaf, *(np.array(x, dtype=np.int64) for x in probes)])
                 query = np.concatenate([query, np.ones(len(leaf) - len(query), dtype=bool)])

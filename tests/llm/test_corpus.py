@@ -151,6 +151,15 @@ def test_nearest_equal_brute_force(spark):
     assert hits >= 36
 
 
+def test_rare_vectors_among_copies_have_all_neighbours(spark):
+    rng = np.random.default_rng(2)
+    groups = rng.standard_normal((6, 8)).astype("float32")
+    vectors = np.concatenate([np.repeat(groups, 1000, axis=0), rng.standard_normal((12, 8)).astype("float32")])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = Counter(r.query_id for r in neighbours.nearest(rows, F.col("vec_id") >= 6000).collect())
+    assert found == {i: 5 for i in range(6000, 6012)}
+
+
 def test_edits_count_like_the_edited_text(reference_tokenizer):
     rng = random.Random(2)
     for _ in range(40):
