@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``labels`` and ``embeddings``.
+"""Corpus jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Every job is a function of ``(spark, tables_folder)``, reads its whole tables and
 returns one row per document, piece or neighbour.  Digest columns make results easy to
@@ -7,10 +7,27 @@ compare; the operators themselves return texts, spans and token ids.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import bpe, edit_counts, exact_dedup, near_dedup, neighbours, ngram_model, packing, secrets, sharding, toxicity
+from lakeworks.llm import (
+    bpe,
+    decontamination,
+    edit_counts,
+    exact_dedup,
+    infilling,
+    near_dedup,
+    neighbours,
+    ngram_model,
+    packing,
+    secrets,
+    sharding,
+    toxicity,
+    vector_codes,
+)
+from lakeworks.llm.storage import keep
 from lakeworks.sources.tables import read_table
 
 TOXIC = 0.7
@@ -84,3 +101,33 @@ def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The shard and slot of each document, and its shard if there were one more."""
     placed = sharding.assign_shards(read_table(spark, tables, "documents"), sharding.even_tree(SHARDS), sharding.even_tree(SHARDS + 1))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of each document that lie in passages of benchmark items, and those items."""
+    found = decontamination.find_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda total, x: total + x["end_word"] - x["first_word"])
+    named = F.array_join(F.sort_array(F.transform("item_ids", lambda x: x.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"), F.sha2(named, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated")
+    )
+
+
+def infilling_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How each document is cut and rearranged for infilling, with digests of the result and of the text restored from it."""
+    moved = infilling.fill_in_middle(read_table(spark, tables, "documents"))
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """A 16-byte code for each vector, with its error and the error of all vectors with its label."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, tables, "embeddings"), kept_columns=("label",))
+    coded = keep(coded, "codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
