@@ -24,12 +24,11 @@ import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeworks.session import ship_package
 
 #: Words and word pieces kept with their ids in each worker; the store is emptied when full.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 KEPT_PAIRS = 1_000_000
 _LONG_WORD = 48
 END = 0x1000
@@ -224,37 +223,39 @@ def load_shared(name: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
     return _LOADED[name, kind]
 
 
-def encode_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer: str | None = None) -> DataFrame:
-    """Token ids of every whole text, and the text decoded from them again.
-
-    Returns ``id_column``, ``ids`` (binary, little-endian unsigned 32-bit) and ``decoded``
-    (binary, UTF-8), one row per input row.  Null and empty texts have neither ids nor
-    decoded text; other columns of ``docs`` play no part.
-    """
+def _encoded(docs: DataFrame, id_column: str, text_column: str, tokenizer: str | None, columns: dict[str, str], finish: Callable[[list[bytes], list[bytes]], list[pa.Array]]) -> DataFrame:
+    """Encode and decode every text; ``finish`` makes the ``columns`` of some rows from their ids and decoded texts."""
     name = share_tokenizer(docs, tokenizer)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_shared(name)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
                 ids = [bpe.encode(text.as_py()) for text in part.column(1)]
                 decoded = [bpe.decode(np.frombuffer(x, dtype="<u4")) for x in ids]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], [id_column, "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *finish(ids, decoded)], [id_column, *columns])
 
     rows = docs.select(id_column, text_column)
-    return rows.mapInArrow(encode, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, ids binary, decoded binary")
+    return rows.mapInArrow(run, ", ".join([f"`{id_column}` {rows.schema[0].dataType.simpleString()}", *map(" ".join, columns.items())]))
 
 
-def encoding_digests(encoded: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Per row of ``encode_documents``: ``n_tokens``, ``ids_sha256`` (of decimal ids joined by spaces) and ``decoded_sha256``."""
+def encode_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """Token ids of every whole text, and the text decoded from them again.
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal = list(map(str, range(1 << 16)))
-        for batch in batches:
-            ids = [np.frombuffer(x.as_py(), dtype="<u4").tolist() for x in batch.column(1)]
-            shown = [hashlib.sha256(" ".join([decimal[i] if i < 65536 else str(i) for i in row]).encode()).hexdigest() for row in ids]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(shown), batch.column(2)], [id_column, "n_tokens", "ids_sha256", "decoded"])
+    Returns ``id_column``, ``ids`` (binary, little-endian unsigned 32-bit) and ``decoded``
+    (binary, UTF-8), one row per input row.  Null and empty texts have neither ids nor
+    decoded text; other columns of ``docs`` play no part.
+    """
+    columns = {"ids": "binary", "decoded": "binary"}
+    return _encoded(docs, id_column, text_column, tokenizer, columns, lambda ids, decoded: [pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())])
+
+
+def encoding_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """What ``encode_documents`` finds in each text, as ``n_tokens``, ``ids_sha256`` (of decimal ids joined by spaces) and ``decoded_sha256``."""
+
+    def digest(ids: list[bytes], decoded: list[bytes]) -> list[pa.Array]:
+        shown = (" ".join(map(str, np.frombuffer(x, dtype="<u4").tolist())).encode() for x in ids)
+        sha256 = [pa.array([hashlib.sha256(x).hexdigest() for x in texts], pa.string()) for texts in (shown, decoded)]
+        return [pa.array([len(x) // 4 for x in ids], pa.int64()), *sha256]
 
-    kind = encoded.schema[id_column].dataType.simpleString()
-    rows = encoded.select(id_column, "ids", "decoded").mapInArrow(digest, f"`{id_column}` {kind}, n_tokens long, ids_sha256 string, decoded binary")
-    return rows.select(id_column, "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _encoded(docs, id_column, text_column, tokenizer, {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}, digest)

@@ -53,7 +53,7 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Number of tokens of each document and digests of its token ids and of the text decoded from them."""
-    return bpe.encoding_digests(bpe.encode_documents(read_table(spark, tables, "documents")))
+    return bpe.encoding_digests(read_table(spark, tables, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:

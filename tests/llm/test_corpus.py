@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -266,3 +267,12 @@ def test_pipeline_drops_copies_and_keeps_clean_documents(spark, odd_docs, tmp_pa
     # One text without words, "one" (case doesn't count), 13 different texts, and one written twice in a row.
     assert docs.count() == 16
     assert corpus_pipeline.run(spark, tables).where("length > 0").count() > 0
+
+
+def test_encoded_documents_and_their_digests(odd_docs, reference_tokenizer):
+    rows = zip(*(f(odd_docs).collect() for f in (bpe.encode_documents, bpe.encoding_digests)), strict=True)
+    for text, (encoded, digests) in zip([r.text or "" for r in odd_docs.collect()], rows, strict=True):
+        ids = reference_tokenizer.encode(text, add_special_tokens=False).ids
+        decoded = reference_tokenizer.decode(ids, skip_special_tokens=False)
+        assert np.frombuffer(encoded.ids, dtype="<u4").tolist() == ids and encoded.decoded == decoded.encode()
+        assert tuple(digests)[1:] == (len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), decoded)))
