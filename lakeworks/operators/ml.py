@@ -8,8 +8,10 @@ from fractions import Fraction
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -143,6 +145,30 @@ def train_forest(df: DataFrame, features: list[str], label: str, **params) -> Pi
     return forest_pipeline(features, label, **params).fit(df.na.fill(0.0, subset=features))
 
 
+def tune_forest(
+    df: DataFrame, features: list[str], label: str, keys: list[str], trees: tuple[int, ...], depths: tuple[int, ...], folds: int = 3
+) -> tuple[PipelineModel, dict[tuple[int, int], float]]:
+    """Cross-validate a forest for each number of trees and depth, and train the most accurate setting on all rows.
+
+    Returns that model and the mean accuracy per setting.  Rows are dealt to folds in turn,
+    in the order of a keyed draw, so folds differ by one row at most.
+    """
+    drawn = row_index(df.na.fill(0.0, subset=features).withColumn("_u", keyed_uniform("fold", *[F.col(k) for k in keys])), ["_u", *keys], name="_row")
+    pipeline = forest_pipeline(features, label)
+    forest = pipeline.getStages()[-1]
+    grid = [{forest.numTrees: n, forest.maxDepth: depth} for n in trees for depth in depths]
+    search = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy"),
+        numFolds=folds,
+        foldCol="_fold",
+        parallelism=len(grid),
+    )
+    found = search.fit(drawn.withColumn("_fold", (F.col("_row") % folds).cast("int")))
+    return found.bestModel, dict(zip([(n, depth) for n in trees for depth in depths], map(float, found.avgMetrics), strict=True))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -24,7 +24,8 @@ from lakeworks.operators.ml import random_vectors, sample_with_replacement
 from lakeworks.operators.pca import covariance, pca_fit
 from lakeworks.operators.windows import row_index
 from lakeworks.session import zone_path
-from lakeworks.sources.files import write_parquet
+from lakeworks.sources.files import publish
+from lakeworks.sources.images import read_image_files
 from lakeworks.sources.tables import read_table
 
 TARGET_SIZE = 256
@@ -56,13 +57,25 @@ def decode_images(spark: SparkSession, root: str, lake: str | None = None) -> Da
     The quarantine (image id, origin and reason) is written to its own zone.
     """
     images = _images(spark, root)
-    write_parquet(quarantined_images(images), zone_path(spark, "quarantine", "images", lake))
+    publish(quarantined_images(images), zone_path(spark, "quarantine", "images", lake))
     decoded = decode_pixels(images)
     return decoded.select(
         "image_id", class_label("origin").alias("label"), "height", "width", "n_channels", "pixels"
     )
 
 
+def read_image_folders(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Every decodable image file in the class folders below ``folder``, as RGB pixel arrays.
+
+    The id is the number in the file name and the label is the folder's name.  Files that
+    cannot be decoded go to the quarantine with their path and the reason.
+    """
+    images = read_image_files(spark, folder).withColumn("image_id", F.regexp_extract("path", r"(\d+)\.[^./]*$", 1).try_cast("long"))
+    publish(quarantined_images(images), zone_path(spark, "quarantine", "image_files", lake))
+    label = F.url_decode(F.replace(class_label("path"), F.lit("+"), F.lit("%2B")))
+    return decode_pixels(images).select("image_id", label.alias("label"), "height", "width", "n_channels", "pixels")
+
+
 def image_pixels(spark: SparkSession, root: str) -> DataFrame:
     """One row per pixel of every valid colour image, with red, green and blue values."""
     return to_pixels(decode_pixels(_images(spark, root)))
@@ -122,21 +135,20 @@ def prepare_image_set(
     ``size`` x ``size``, scaled to [0, 1] and written to the production zone.
 
     The per-class position comes from the distributed :func:`row_index`, so a
-    large class is never sorted by one task.
+    large class is never sorted by one task; only ids and paths are sorted.
     """
     images = valid_images(_images(spark, root)).withColumn("label", class_label("origin"))
     if limit_per_class is not None:
-        ranked = row_index(images, ["origin", "image_id"], partition_by=["label"], name="_pos")
-        images = ranked.where(F.col("_pos") < limit_per_class).drop("_pos")
+        ranked = row_index(images.select("image_id", "label", "origin"), ["origin", "image_id"], partition_by=["label"], name="_pos")
+        images = images.join(ranked.where(F.col("_pos") < limit_per_class).select("image_id"), "image_id", "left_semi")
     prepared = map_images(
         images,
-        lambda rgb: _resized(rgb, size, to_rgb=True, scale=255.0),
-        "image_id long, label string, height int, width int, n_channels int, values array<float>",
+        lambda rgb: {"values": _resized(rgb, size, to_rgb=True, scale=255.0)["values"]},
+        "image_id long, label string, values array<float>",
         keep=["image_id", "label"],
     )
     path = zone_path(spark, "production", "image_set", lake)
-    write_parquet(prepared, path)
-    return spark.read.parquet(path)
+    return publish(prepared, path)
 
 
 def bootstrap_batches(

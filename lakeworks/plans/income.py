@@ -4,6 +4,7 @@ sector shares, top companies and the derived profit-and-loss statement."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from lakeworks.operators.joins import zip_by_position as zip_rows
 from lakeworks.operators.ranking import top_k_per_group
 from lakeworks.operators.windows import yoy_change
 from lakeworks.session import zone_path
-from lakeworks.sources.files import land_snapshot, write_csv, write_parquet
+from lakeworks.sources.files import export_csv, import_csv, land_snapshot, publish, read_json, write_csv
 from lakeworks.sources.tables import read_table
 
 RAW_COLUMNS = ["row_id", "company", "year", "revenue", "net_income", "created_at"]
@@ -91,18 +92,33 @@ def clean_income_extract(spark: SparkSession, root: str, lake: str | None = None
     as Parquet, and returns the cleaned table read back from the zone.
     """
     raw = read_table(spark, root, "income_extract")
-    write_parquet(income_rejects_of(type_income(raw)), zone_path(spark, "quarantine", "income_rejects", lake))
+    publish(income_rejects_of(type_income(raw)), zone_path(spark, "quarantine", "income_rejects", lake))
     path = zone_path(spark, "transformation", "income", lake)
-    write_parquet(clean_income(raw), path)
-    return spark.read.parquet(path)
+    return publish(clean_income(raw), path)
 
 
 def income_rejects(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Quarantine the extract rows that cannot be typed, each with its first failing reason."""
     raw = read_table(spark, root, "income_extract")
     path = zone_path(spark, "quarantine", "income_rejects", lake)
-    write_parquet(income_rejects_of(type_income(raw)), path)
-    return spark.read.parquet(path)
+    return publish(income_rejects_of(type_income(raw)), path)
+
+
+def income_file_exchange(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The cleaned extract after a round trip through files: semicolon CSV, and JSON records.
+
+    Both file sets are written to the exports zone and read back with a declared schema;
+    ``file_format`` tells which of them a row came through.
+    """
+    raw = read_table(spark, root, "income_extract").select(*RAW_COLUMNS)
+    folder = zone_path(spark, "exports", f"income_extract/{uuid.uuid4().hex}", lake)
+    export_csv(raw, f"{folder}/csv")
+    raw.write.json(f"{folder}/json")
+    texts = ", ".join(f"{c} string" for c in RAW_COLUMNS[1:])
+    schema = f"row_id long, {texts}"
+    read = {"csv": import_csv(spark, f"{folder}/csv", schema), "json": read_json(spark, f"{folder}/json", schema)}
+    cleaned = [clean_income(rows).select(F.lit(name).alias("file_format"), "*") for name, rows in read.items()]
+    return cleaned[0].unionByName(cleaned[1])
 
 
 def land_income_snapshot(
@@ -278,8 +294,7 @@ def income_statement(spark: SparkSession, root: str, lake: str | None = None) ->
     clean = clean_income(read_table(spark, root, "income_extract"))
     statement = build_income_statement(clean, read_table(spark, root, "companies"))
     path = zone_path(spark, "production", "income_statement", lake)
-    write_parquet(statement, path)
-    published = spark.read.parquet(path)
+    published = publish(statement, path)
     write_csv(published, zone_path(spark, "exports", "income_statement_csv", lake))
     return published
 
@@ -412,3 +427,7 @@ SELECT a.sector_name, a.year, a.revenue_sum,
          AS yoy_change_pct
 FROM s a LEFT JOIN s b ON a.sector_name = b.sector_name AND b.year = a.year - 1
 """
+
+INCOME_FILE_EXCHANGE_SQL = f"""
+SELECT file_format, c.* FROM ({CLEAN_INCOME_SQL}) c CROSS JOIN (VALUES ('csv'), ('json')) f(file_format)
+"""

@@ -14,8 +14,8 @@ from lakeworks.operators.cleaning import classify_payloads, parse_whole_json
 from lakeworks.operators.flatten import flatten
 from lakeworks.operators.joins import join_prices
 from lakeworks.plans.prices import dedupe_bars, roll_up_years
-from lakeworks.session import zone_path
-from lakeworks.sources.files import land_snapshot, write_parquet
+from lakeworks.session import writer_tasks, zone_path
+from lakeworks.sources.files import land_snapshot, publish
 from lakeworks.sources.tables import read_table
 
 # Declared schema of one statement element of a response body.
@@ -24,6 +24,7 @@ STATEMENT_SCHEMA = (
     "eps double, currency string, filing struct<filed:string,accepted:string,url:string>, "
     "segments array<struct<name:string,revenue:long>>, notes string"
 )
+RESPONSES_PER_FILE = 100_000
 LANDED_ORDER = [
     "response_id",
     "ingest_date",
@@ -105,28 +106,19 @@ def statement_struct(e: Column) -> Column:
     ).cast(f"struct<{STATEMENT_SCHEMA}>")
 
 
-def parse_statements(responses: DataFrame) -> DataFrame:
+def parse_statements(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "ingest_date", "requested_at")) -> DataFrame:
     """One row per JSON-object element of a status-200 body that is a JSON array.
 
+    The columns ``keep`` of the response come first, then ``element_pos`` (from 0).
     The body is parsed once into a variant; each element's fields are read by
     name with their JSON types checked, so a value of another type is NULL
     rather than coerced.  Row-wise only, no shuffle.
     """
     body = parse_whole_json(F.col("body"))
-    arrays = responses.where(F.col("http_status") == 200).select(
-        "response_id", "ingest_date", "requested_at", F.try_variant_get(body, "$", "array<variant>").alias("_items")
-    )
-    elements = arrays.select(
-        "response_id", "ingest_date", "requested_at", F.posexplode("_items").alias("element_pos", "_e")
-    ).where(_is_object(F.col("_e")))
-    typed = elements.select(
-        "response_id",
-        "ingest_date",
-        "requested_at",
-        F.col("element_pos").cast("int").alias("element_pos"),
-        statement_struct(F.col("_e")).alias("_s"),
-    )
-    return typed.select("response_id", "ingest_date", "requested_at", "element_pos", "_s.*").select(*LANDED_ORDER)
+    arrays = responses.where(F.col("http_status") == 200).select(*keep, F.try_variant_get(body, "$", "array<variant>").alias("_items"))
+    elements = arrays.select(*keep, F.posexplode("_items").alias("element_pos", "_e")).where(_is_object(F.col("_e")))
+    typed = elements.select(*keep, F.col("element_pos").cast("int").alias("element_pos"), statement_struct(F.col("_e")).alias("_s"))
+    return typed.select(*keep, "element_pos", "_s.*")
 
 
 def classify_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -143,19 +135,23 @@ def land_statements(spark: SparkSession, responses: DataFrame, path: str, run_da
     Dynamic partition overwrite replaces exactly the days present in
     ``responses``, so landing a day again is idempotent and other days stay.  A day
     without usable statements (also ``run_date`` without any response) ends up empty.
-    Rows are clustered by day over a fixed number of writer tasks first, so
-    each day is one file written in parallel with the others.
+    Responses are dealt to writer tasks by day, and those of a large day to one task
+    for every ``RESPONSES_PER_FILE`` of them, so no day waits for a single task.
     """
-    writers = 4 * spark.sparkContext.defaultParallelism
-    parsed = parse_statements(responses).repartition(writers, "ingest_date")
+    files = F.ceil(F.count(F.lit(1)) / RESPONSES_PER_FILE).alias("_files")
+    days = responses.groupBy(F.col("ingest_date").alias("_day")).agg(files)
+    part = F.pmod(F.xxhash64("response_id"), F.col("_files"))
+    dealt = responses.join(days, F.col("ingest_date").eqNullSafe(F.col("_day")))
+    parsed = parse_statements(dealt.repartition(writer_tasks(spark), "ingest_date", part))
     (
         parsed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
         .parquet(path)
     )
-    days = responses.select("ingest_date").dropna().distinct().join(parsed.select("ingest_date").distinct(), "ingest_date", "left_anti")
-    empty = {str(row[0]) for row in days.collect()} | ({str(run_date)} if run_date is not None and parsed.isEmpty() else set())
+    usable = parse_statements(responses).select("ingest_date").distinct()
+    unusable = responses.select("ingest_date").dropna().distinct().join(usable, "ingest_date", "left_anti")
+    empty = {str(row[0]) for row in unusable.collect()} | ({str(run_date)} if run_date is not None and usable.isEmpty() else set())
     for day in sorted(empty):
         land_snapshot(parsed.limit(0), path, day)
 
@@ -238,8 +234,7 @@ def clean_statements(spark: SparkSession, root: str, lake: str | None = None) ->
     Written to the transformation zone and returned from there.
     """
     path = zone_path(spark, "transformation", "statements", lake)
-    write_parquet(clean_statement_rows(parse_statements(read_table(spark, root, "api_responses"))), path)
-    return spark.read.parquet(path)
+    return publish(clean_statement_rows(parse_statements(read_table(spark, root, "api_responses"))), path)
 
 
 def flatten_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -286,8 +281,7 @@ def financial_summary(spark: SparkSession, root: str, lake: str | None = None) -
     clean = clean_statement_rows(parse_statements(read_table(spark, root, "api_responses")))
     yearly = roll_up_years(dedupe_bars(read_table(spark, root, "quotes")))
     path = zone_path(spark, "production", "financial_summary", lake)
-    write_parquet(build_summary(clean, yearly), path)
-    return spark.read.parquet(path)
+    return publish(build_summary(clean, yearly), path)
 
 
 CLASSIFY_RESPONSES_SQL = """

@@ -86,6 +86,11 @@ def zone_path(spark: SparkSession, zone: str, dataset: str, lake: str | None = N
     return posixpath.join(lake or lake_root(spark), zone, dataset)
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks that write a table in many folders: enough to keep all cores busy, and more for larger shuffles."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 _SHIPPED: set[str] = set()
 
 

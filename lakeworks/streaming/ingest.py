@@ -11,6 +11,7 @@ arrived and stops, which suits a daily schedule.
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Callable
 
@@ -20,6 +21,16 @@ from pyspark.sql.types import StructType
 
 from lakeworks.functions.scalar import utc_date
 from lakeworks.plans.statements import parse_statements
+from lakeworks.session import writer_tasks
+from lakeworks.sources.files import list_files
+
+BYTES_PER_FILE = 256 << 20
+
+
+def drop_parts(spark: SparkSession, landing: str) -> int:
+    """Blocks of ``BYTES_PER_FILE`` in the largest day's drop, at most one for each writer task."""
+    drops = list_files(spark, landing).groupBy(F.to_date("modificationTime")).agg(F.sum("length").alias("size"))
+    return min(writer_tasks(spark), math.ceil((drops.agg(F.max("size")).first()[0] or 1) / BYTES_PER_FILE))
 
 
 def ingest_drops(
@@ -29,25 +40,22 @@ def ingest_drops(
     sink: str,
     transform: Callable[[DataFrame], DataFrame],
     partition_by: list[str],
+    cluster_by: str,
     files_per_batch: int | None = None,
-    cluster: bool = False,
-    writers: int | None = None,
 ) -> None:
     """Process every drop that has arrived in ``landing`` since the last run, once.
 
     The checkpoint lives at ``<sink>/_checkpoint`` so it moves with the sink.
-    With ``cluster`` each micro-batch is hash-partitioned on the sink's
-    partition columns first, so every partition value is written by one task
-    (one file per value and batch instead of one per value and input split),
-    spread over ``writers`` tasks (default: four per core).
+    Each micro-batch is dealt to writer tasks by the sink's partition columns, so a
+    small partition value gets one file per batch.  Where a day's drop is large, the
+    rows of one value are also split by the hash of ``cluster_by``, into as many parts
+    as the largest drop in the landing area has blocks of ``BYTES_PER_FILE``.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = transform(reader.parquet(landing))
-    if cluster:
-        n = writers or 4 * spark.sparkContext.defaultParallelism
-        stream = stream.repartition(n, *partition_by)
+    part = F.pmod(F.xxhash64(cluster_by), F.lit(drop_parts(spark, landing)))
+    stream = transform(reader.parquet(landing)).repartition(writer_tasks(spark), *partition_by, part)
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", posixpath.join(sink, "_checkpoint"))
@@ -75,7 +83,7 @@ def ingest_statements(spark: SparkSession, landing: str, sink: str) -> DataFrame
 
     Returns the sink's committed rows.
     """
-    ingest_drops(spark, landing, API_RESPONSE_SCHEMA, sink, parse_statements, ["ingest_date"])
+    ingest_drops(spark, landing, API_RESPONSE_SCHEMA, sink, parse_statements, ["ingest_date"], cluster_by="response_id")
     return spark.read.parquet(sink)
 
 
@@ -89,5 +97,5 @@ def ingest_quotes(spark: SparkSession, landing: str, sink: str) -> DataFrame:
     Late bars are kept in the drop where they land.  Returns the sink's
     committed rows.
     """
-    ingest_drops(spark, landing, QUOTE_SCHEMA, sink, _with_landing_day, ["ingest_date"], cluster=True)
+    ingest_drops(spark, landing, QUOTE_SCHEMA, sink, _with_landing_day, ["ingest_date"], cluster_by="quote_id")
     return spark.read.parquet(sink)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -111,7 +113,8 @@ def test_pca_fit_rows_of_an_empty_table(spark):
 
 
 def test_a_damaged_model_is_not_replaced(spark, sf001, tmp_path):
-    metadata = tmp_path / "models" / classifier.MODEL_NAME / "metadata"
+    path = classifier.model_path(spark, classifier.classifier_dataset(spark, sf001), lake=str(tmp_path))
+    metadata = pathlib.Path(path) / "metadata"
     metadata.mkdir(parents=True)
     (metadata / "part-00000").write_text("damaged for this test")
     with pytest.raises(Exception):
