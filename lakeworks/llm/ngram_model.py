@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from lakeworks.llm.storage import new_folder
+from lakeworks.llm.storage import brief_shuffles, new_folder
 from lakeworks.llm.words import mix, word_hashes
 from lakeworks.session import ship_package
 
@@ -186,7 +186,9 @@ def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], folder: s
         few = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
         return pa.table({"file": pa.array([file], pa.int32()), "size": [len(keys)], "total": [int(counts.sum())], "few": pa.array([few], pa.list_(pa.int64()))})
 
-    rows = docs.mapInArrow(gather, "file int, keys binary, counts binary").groupBy("file").applyInArrow(merge, "file int, size long, total long, few array<long>").collect()
+    with brief_shuffles(docs.sparkSession):
+        parts = docs.mapInArrow(gather, "file int, keys binary, counts binary").groupBy("file")
+        rows = parts.applyInArrow(merge, "file int, size long, total long, few array<long>").collect()
     for row in rows:
         ranges.sizes[row["file"]] = row["size"]
     return ranges, sum(row["total"] for row in rows), np.sum([row["few"] for row in rows] or [[0] * 4], axis=0).tolist()
