@@ -219,9 +219,8 @@ class Rows:
         os.makedirs(self.folder, exist_ok=True)
         _Counts.save(f"{self.folder}/{i}", values.reshape(-1))
 
-    def find(self, places: np.ndarray) -> np.ndarray:
-        """The numbers of each place; zeros for -1."""
-        wanted, back = np.unique(places, return_inverse=True)
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The numbers of each place, given in order; zeros for -1."""
         out = np.zeros((len(wanted), self.width), dtype=np.int64)
         for i, (a, b) in enumerate(pairwise(np.searchsorted(wanted, self.starts))):
             if b > a:
@@ -229,7 +228,7 @@ class Rows:
                     self._open[i] = _Counts(f"{self.folder}/{i}")
                 at = (wanted[a:b, None] - self.starts[i]) * self.width + np.arange(self.width)
                 out[a:b] = self._open[i].take(at.reshape(-1)).reshape(-1, self.width)
-        return out[back]
+        return out
 
 
 @dataclass
@@ -264,19 +263,23 @@ class TrigramModel:
         base = np.log10((counts + 1) / ((self.tokens + 1) * (vocabulary + 1)))
         of_triples, of_pairs, of_words = self.discounts
 
-        precede = self.around.find(ids)[:, 4]
+        wanted, back = np.unique(ids, return_inverse=True)
+        around = self.around.find(wanted)[back]
+        precede = around[:, 4]
         chance = (precede - of_words[np.minimum(precede, 3)]) / max(self.kinds, 1) + self.left_over / (vocabulary + 1)
 
         pairs, seen = self.pairs.find(pair_keys(before, ids))
         pairs, seen = np.where((before >= 0) & (ids >= 0), (pairs, seen), [[-1], [0]])
-        weight, follow = self.weights.find(pairs)[:, 0], self.around.find(before)
+        wanted, back = np.unique(pairs, return_inverse=True)
+        weight, after = self.weights.find(wanted)[back, 0], self.after_pairs.find(wanted)[back]
+        follow = _previous(around, starts, around[-1:])
         chance = _interpolated(weight, follow[:, 3], follow[:, :3], of_pairs, chance)
 
         context, seen = _previous(pairs, starts, -1), _previous(seen, starts, 0)
         known = (context >= 0) & (ids >= 0)
         triples = np.zeros(len(ids), dtype=np.int64)
         triples[known] = self.triples.find(triple_keys(context[known], ids[known], vocabulary))[1]
-        full = np.log10(_interpolated(triples, seen, self.after_pairs.find(context), of_triples, chance))
+        full = np.log10(_interpolated(triples, seen, _previous(after, starts, 0), of_triples, chance))
 
         ends = np.append(starts[1:], len(ids))
         sums = {"n_known": (counts > 0).astype(np.int64), "base_score": base, "score": full}
@@ -285,7 +288,7 @@ class TrigramModel:
 
 def _previous(values: np.ndarray, starts: np.ndarray, first: np.ndarray | int) -> np.ndarray:
     """The value of the token before each one, and ``first`` at the beginning of texts."""
-    before = np.roll(values, 1)
+    before = np.roll(values, 1, axis=0)
     before[starts] = first
     return before
 
