@@ -425,7 +425,7 @@ def score_texts(docs: DataFrame, model: TrigramModel, text_column: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
+            for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
                 scores = model.score(part.column(place))
                 yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(scores[x]) for x in new)], [*part.schema.names, *new])
 
