@@ -161,15 +161,21 @@ def to_pixels(images: DataFrame) -> DataFrame:
 def to_images(pixels: DataFrame) -> DataFrame:
     """Pixel table back to one row-major RGB array per image.
 
-    Pixels are grouped by image (each group is exactly one image's pixels) and
-    sorted by position within the group.
+    A pixel travels as one number, its position above its colours, so the pixels of an
+    image take eight bytes each in the shuffle and sort as plain numbers.  Images with
+    2**19 or more pixels on a side raise an error.
     """
+    side = lambda c: F.when(F.col(c) < 1 << 19, F.col(c)).otherwise(F.raise_error(F.lit("the image is too large for one array")))
+    packed = F.lit(0).cast("long")
+    for column, bits in (("y", 20), ("x", 20), ("r", 8), ("g", 8), ("b", 8)):
+        packed = F.shiftleft(packed, bits).bitwiseOR(F.col(column).cast("long"))
     grouped = pixels.groupBy("image_id").agg(
-        (F.max("y") + 1).cast("int").alias("height"),
-        (F.max("x") + 1).cast("int").alias("width"),
-        F.sort_array(F.collect_list(F.struct("y", "x", "r", "g", "b"))).alias("_px"),
+        (F.max(side("y")) + 1).cast("int").alias("height"),
+        (F.max(side("x")) + 1).cast("int").alias("width"),
+        F.sort_array(F.collect_list(packed)).alias("_px"),
     )
-    flat = F.flatten(F.transform("_px", lambda s: F.array(s["r"], s["g"], s["b"])))
+    colour = lambda p, shift: F.shiftright(p, shift).bitwiseAND(F.lit(255)).cast("int")
+    flat = F.flatten(F.transform("_px", lambda p: F.array(colour(p, 16), colour(p, 8), colour(p, 0))))
     return grouped.select("image_id", "height", "width", flat.alias("pixels"))
 
 
