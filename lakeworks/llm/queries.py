@@ -67,10 +67,11 @@ def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tokens_after_masking(spark: SparkSession, tables: str) -> DataFrame:
-    """Tokens of each document before and after its secrets are masked."""
-    found = secrets.find_secrets(read_table(spark, tables, "documents").select("doc_id", "text"))
+    """Tokens of each document before and after its secrets are masked, by token trees that are stored with the texts."""
+    counted = keep(edit_counts.token_trees(read_table(spark, tables, "documents").select("doc_id", "text")), "token-trees")
     edits = F.transform("secrets", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit("<secret>").alias("by")))
-    return edit_counts.count_edited(found.withColumn("secrets", edits), "secrets").select("doc_id", F.size("secrets").alias("n_edits"), "tokens_before", "tokens_after", "encoded_chars")
+    edited = edit_counts.apply_edits(secrets.find_secrets(counted).withColumn("secrets", edits), "secrets")
+    return edited.select("doc_id", F.size("secrets").alias("n_edits"), "tokens_before", "tokens_after", "encoded_chars")
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

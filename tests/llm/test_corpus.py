@@ -163,17 +163,50 @@ def test_rare_vectors_among_copies_have_all_neighbours(spark):
 
 def test_edits_count_like_the_edited_text(reference_tokenizer):
     rng = random.Random(2)
+    tokens = lambda x: len(reference_tokenizer.encode(x, add_special_tokens=False).ids)
     for _ in range(40):
         text = prose(rng, rng.choice([0, 1, 400]))
-        tree = edit_counts.TokenTree(text, lambda x: len(reference_tokenizer.encode(x, add_special_tokens=False).ids))
+        tree = edit_counts.TokenTree.of(text, tokens)
         for _ in range(6):
-            start = rng.randint(0, len(text))
-            end = min(len(text), start + rng.choice([0, 1, 5, 700]))
-            by = rng.choice(["", " ", "new", "a b " * 90])
-            text = text[:start] + by + text[end:]
-            tree.replace(start, end, by)
-            assert tree.text == text
-            assert tree.total == len(reference_tokenizer.encode(text, add_special_tokens=False).ids)
+            starts = [rng.randint(0, len(text)) for _ in range(rng.choice([1, 3]))]
+            wanted = [{"start": a, "end": a + rng.choice([0, 1, 5, 700]), "by": rng.choice(["", " ", "new", "a b " * 90])} for a in starts]
+            edits = edit_counts.in_order(wanted, len(text))
+            expected = text
+            for start, end, by in reversed(edits):
+                expected = expected[:start] + by + expected[end:]
+            text = tree.edit(text, edits, tokens)
+            assert text == expected and tree.chars[1] == len(text) and tree.total == tokens(text)
+
+
+def test_many_close_edits_encode_a_long_text_in_small_parts():
+    text = "some words " * 5000
+    tree, sizes = edit_counts.TokenTree.of(text, lambda x: len(x.split())), []
+    for place in range(0, 20_000, 11):
+        text = tree.edit(text, [(place, place + 4, "many")], lambda x: sizes.append(len(x)) or len(x.split()))
+    assert tree.total == 10_000 and max(sizes) < 2 * edit_counts.LEAF_CHARS
+
+
+def test_stored_token_trees_take_later_edits(spark, odd_docs, reference_tokenizer):
+    tokens = lambda x: len(reference_tokenizer.encode(x or "", add_special_tokens=False).ids)
+    edit = "array(named_struct('start', {}, 'end', {}, 'by', {}))"
+    docs = edit_counts.token_trees(odd_docs).withColumn("tokens_after", F.lit("clash"))
+    once = edit_counts.apply_edits(docs.withColumn("edits", F.expr(edit.format(3, 9, "'made up'"))), "edits")
+    twice = edit_counts.apply_edits(once.withColumn("edits", F.expr(f"if(doc_id = 2, null, {edit.format(0, 1, 'null')})")), "edits")
+    first, second = once.collect(), twice.collect()
+    for old, a, b in zip(odd_docs.collect(), first, second, strict=True):
+        text = old.text or ""
+        assert a.text == text[:3] + "made up" + text[9:] and b.text == (a.text if b.doc_id == 2 else a.text[1:])
+        assert (a.tokens_before, a.tokens_after, b.tokens_before, b.tokens_after) == (tokens(text), tokens(a.text), tokens(a.text), tokens(b.text))
+        assert a.encoded_chars <= 4 * edit_counts.LEAF_CHARS
+    assert edit_counts.apply_edits(odd_docs.limit(0).withColumn("edits", F.expr(edit.format(0, 1, "''"))), "edits").count() == 0
+
+
+def test_overlapping_edits_equal_masking():
+    text = "token=0123456789abcdef0123456789abcdef and more"  # made up for the test
+    spans = [(0, 38), (6, 38), (30, 42)]
+    edits = edit_counts.in_order([{"start": a, "end": b, "by": "<secret>"} for a, b in spans], len(text))
+    tree = edit_counts.TokenTree.of(text, len)
+    assert tree.edit(text, edits, len) == secrets.mask(text, spans, "<secret>")
 
 
 def test_packing_holds_every_token_once(odd_docs, reference_tokenizer):
