@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from lakeworks.llm import bpe
+from lakeworks.llm.packing import RankedBpe
 
 #: A leaf ends at the first white space after this many characters.
 LEAF_CHARS = 256
@@ -160,7 +161,7 @@ def token_trees(docs: DataFrame, text_column: str = "text", tokenizer: str | Non
     text_at = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter(bpe.load_shared(name))
+        count = counter(bpe.load_shared(name, RankedBpe))
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, len(batch), _ROWS)):
                 trees = [vars(TokenTree.of(text.as_py() or "", count)) for text in part.column(text_at)]
@@ -225,7 +226,7 @@ def apply_edits(docs: DataFrame, edits_column: str, text_column: str = "text", t
         return text, vars(tree), before, tree.total, encoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter(bpe.load_shared(name))
+        count = counter(bpe.load_shared(name, RankedBpe))
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, len(batch), _ROWS)):
                 rows = zip(*(part.column(i) for i in (text_at, edits_at, tree_at)), strict=True)
