@@ -1,27 +1,24 @@
-"""Connected components of a table of links.
-
-One node may have a large part of all links.  The least neighbours are therefore written
-before they are joined back, so that adaptive execution can split the links of that node.
-"""
+"""Connected components of a table of links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.llm.skew import by_key
 from lakeworks.llm.storage import keep
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the smallest node around it."""
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = keep(both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least")), "least")
+    least = by_key(both, "a", F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    least = keep(links.groupBy("a").agg(F.min("b").alias("least")), "least")
+    least = by_key(links, "a", F.min("b").alias("least"))
     moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.where("a != b").unionAll(least.select("a", F.col("least").alias("b"))).distinct()
 
@@ -36,10 +33,10 @@ def components(links: DataFrame) -> DataFrame:
     the longest path.
     """
     a, b = links.columns
-    links = keep(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct(), "links")
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct()
     before = None
     while True:
-        links = keep(_small_star(keep(_large_star(links), "links")), "links")
+        links = keep(_small_star(_large_star(links)), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

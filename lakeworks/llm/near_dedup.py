@@ -17,10 +17,6 @@ that are not yet connected go on to further comparisons, so a group of thousands
 copies costs about one comparison each and no link is lost.  Pairs whose sizes or parity
 bits rule out enough similarity are not compared: each shingle flips one of 512 bits, so
 two bags differ in at least as many shingles as bits.
-
-One band or class may hold a large part of all documents.  What is counted for each band
-or class is therefore written before it is joined back: adaptive execution can split the
-rows of a frequent key only if both sides of a join come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -33,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import components
+from lakeworks.llm.skew import by_key
 from lakeworks.llm.storage import keep
 from lakeworks.llm.words import mix, row_numbers, word_hashes
 from lakeworks.session import ship_package
@@ -227,7 +224,7 @@ def similar_bags(sketches: DataFrame) -> DataFrame | None:
     known = sketches.where("bag_id IS NOT NULL")
     distinct = known.groupBy("bag_id").agg(F.first("bands").alias("bands"))
     bands = distinct.select(F.explode("bands").alias("band"), F.col("bag_id").alias("a"))
-    shared = keep(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared-bands")
+    shared = by_key(bands, "band", F.count("*").alias("size")).where("size > 1")
     members = keep(bands.join(shared, "band"), "bands")
     traits = ["n", *_PARITY]
     weights = members.groupBy("a").agg(F.sum("size").alias("weight"), F.collect_set("band").alias("bands"))
@@ -245,7 +242,7 @@ def similar_bags(sketches: DataFrame) -> DataFrame | None:
                 links = links.unionAll(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
             found = components(links)
             rest = rest.drop("component").join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-        unsettled = keep(rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band"), "unsettled")
+        unsettled = by_key(rest, "band", F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
         members = keep(rest.join(unsettled, "band"), "members")
         pivots *= 16
     return found
@@ -266,5 +263,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         classed = rows.withColumn("bag_class", F.col("bag_id"))
     else:
         classed = rows.join(found.withColumnRenamed("node", "bag_id"), "bag_id", "left").withColumn("bag_class", F.coalesce("component", "bag_id"))
-    classes = keep(classed.where("bag_class IS NOT NULL").groupBy("bag_class").agg(F.min(id_column).alias("class_id")), "classes")
+    classes = by_key(classed.where("bag_class IS NOT NULL"), "bag_class", F.min(id_column).alias("class_id"))
     return classed.join(classes, "bag_class", "left").select(id_column, F.when(F.col("bag_class").isNull(), F.col(id_column)).otherwise(F.col("class_id")).alias("class_id"))
