@@ -260,7 +260,7 @@ class TrigramModel:
         ids, counts = self.words.find(hashes)
         before = _previous(ids, starts, ids[-1:])
         vocabulary = sum(self.words.sizes)
-        base = np.log10((counts + 1) / ((self.tokens + 1) * (vocabulary + 1)))
+        base = np.log10((counts + 1) / (self.tokens + vocabulary + 1))
         of_triples, of_pairs, of_words = self.discounts
 
         wanted, back = np.unique(ids, return_inverse=True)

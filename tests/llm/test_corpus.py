@@ -227,7 +227,7 @@ def test_model_scores(spark, odd_docs):
     counts, kinds = Counter(tokens), len(set(tokens))
     got = model.score(pa.array(["a b z", None]))
     assert model.tokens == len(tokens) and got["n_tokens"].tolist() == [4, 1] and got["n_known"].tolist() == [3, 1]
-    expected = sum(math.log10((counts[w] + 1) / ((len(tokens) + 1) * (kinds + 1))) for w in ["a", "b", "z", "</s>"])
+    expected = sum(math.log10((counts[w] + 1) / (len(tokens) + kinds + 1)) for w in ["a", "b", "z", "</s>"])
     assert abs(got["base_score"][0] - expected) < 1e-9
     assert np.isfinite(got["score"]).all() and (got["score"] < 0).all()
     common, rare = model.score(pa.array(["a b", "b c"]))["score"]
