@@ -4,24 +4,29 @@ An image table has one row per image: ``image_id``, ``height``, ``width``,
 ``n_channels`` and the raw row-major bytes ``data`` (channels stored B, G, R).
 Every operator here works per image row, so images are spread over tasks by
 the scan and nothing is shuffled; per-pixel results are produced by exploding
-arrays in Spark.  Numeric kernels run in NumPy inside Arrow-batched
-``mapInPandas`` tasks that yield small output batches, so large images do not
-pile up in memory.
+arrays in Spark.  Numeric kernels run in NumPy inside ``mapInArrow`` tasks that
+take a few images at a time from each Arrow batch, so a task's memory does not
+depend on the size of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeworks.operators import kernels
 from lakeworks.session import ship_package
 
-OUTPUT_BATCH = 32  # images per yielded Arrow batch
+PART_IMAGES = 32  # images that a task handles, and yields, together
+PART_BYTES = 1 << 20  # ... or fewer, when they have more bytes than this
 
 
 def class_label(origin) -> Column:
@@ -65,6 +70,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def few_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in parts of few images, by their number and the bytes of ``data``."""
+    for batch in batches:
+        filled = np.cumsum(pc.binary_length(batch.column("data")).to_numpy(zero_copy_only=False), dtype=np.int64) // PART_BYTES
+        starts = np.flatnonzero((np.diff(filled, prepend=-1) > 0) | (np.arange(len(batch)) % PART_IMAGES == 0))
+        for start, end in pairwise([*starts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def map_images(
     df: DataFrame,
     fn: Callable[[np.ndarray], dict],
@@ -81,24 +95,17 @@ def map_images(
     ship_package(df.sparkSession)
     keep = list(keep or ["image_id"])
     cols = list(dict.fromkeys([*keep, "height", "width", "n_channels", "data"]))
-    names = df.sparkSession.createDataFrame([], schema).columns
+    result = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
 
-    def run(batches):
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in few_images(batches):
             out = []
-            for rec in pdf.to_dict("records"):
-                rgb = kernels.decode_rgb(rec["data"], int(rec["height"]), int(rec["width"]), int(rec["n_channels"]))
-                image = kernels.gray(rgb) if decode == "gray" else rgb
-                row = {k: rec[k] for k in keep}
-                row.update(fn(image))
-                out.append(row)
-                if len(out) >= OUTPUT_BATCH:
-                    yield pd.DataFrame(out, columns=names)
-                    out = []
-            if out:
-                yield pd.DataFrame(out, columns=names)
-
-    return spread(df.select(*cols)).mapInPandas(run, schema)
+            for rec in part.to_pylist():
+                rgb = kernels.decode_rgb(rec["data"], rec["height"], rec["width"], rec["n_channels"])
+                out.append({k: rec[k] for k in keep} | fn(kernels.gray(rgb) if decode == "gray" else rgb))
+            yield pa.RecordBatch.from_arrays([pa.array([row[f.name] for row in out], f.type) for f in result], schema=result)
+
+    return spread(df.select(*cols)).mapInArrow(run, schema)
 
 
 def explode_grid(df: DataFrame, values: str, width: str, name: str, keep: list[str] | None = None) -> DataFrame:
