@@ -15,12 +15,12 @@ from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from lakeworks.operators import kernels
 from lakeworks.session import ship_package
@@ -121,18 +121,15 @@ def explode_grid(df: DataFrame, values: str, width: str, name: str, keep: list[s
 def decode_pixels(df: DataFrame) -> DataFrame:
     """Valid images with ``pixels``: the bytes as integers, channels in R, G, B order."""
     ship_package(df.sparkSession)
+    valid = valid_images(df.drop("pixels"))
 
-    @F.pandas_udf("array<int>")
-    def rgb_pixels(data: pd.Series, channels: pd.Series) -> pd.Series:
-        out = []
-        for raw, c in zip(data, channels):
-            arr = np.frombuffer(raw, dtype=np.uint8).astype(np.int32)
-            if c == 3:
-                arr = arr.reshape(-1, 3)[:, ::-1].ravel()
-            out.append(arr)
-        return pd.Series(out)
-
-    return valid_images(df).withColumn("pixels", rgb_pixels(F.col("data"), F.col("n_channels")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in few_images(batches):
+            sizes = zip(*(part.column(c).to_pylist() for c in ("data", "height", "width", "n_channels")), strict=True)
+            pixels = [kernels.decode_rgb(*image).ravel() for image in sizes]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(pixels, pa.list_(pa.int32()))], [*part.schema.names, "pixels"])
+
+    return valid.mapInArrow(run, StructType([*valid.schema, StructField("pixels", ArrayType(IntegerType()))]))
 
 
 def to_rgb(images: DataFrame, col: str = "pixels") -> DataFrame:

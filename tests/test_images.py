@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators import kernels
-from lakeworks.operators.imaging import convolve
+from lakeworks.operators.imaging import PART_BYTES, PART_IMAGES, convolve, few_images, map_images
 from lakeworks.plans import edges, images
 
 
@@ -122,3 +126,25 @@ def test_edge_stages_are_consistent(spark, odd):
     per_image = e.groupBy("image_id").agg(F.sum((F.col("e") == 255).cast("long")).alias("n"))
     mismatch = maps.join(per_image, "image_id", "left").where("coalesce(n, 0) <> n_edges")
     assert mismatch.count() == 0
+
+
+def test_images_are_handled_a_few_at_a_time():
+    small, large = [b"x" * 10] * 100, [b"y" * (PART_BYTES // 2)] * 5
+    batches = [pa.record_batch({"data": pa.array(x, pa.binary())}) for x in (small, [], large)]
+    parts = [part.column(0).to_pylist() for part in few_images(iter(batches))]
+    assert [x for part in parts for x in part] == small + large
+    assert all(len(part) <= PART_IMAGES and sum(map(len, part)) <= 1.5 * PART_BYTES for part in parts)
+
+
+def test_image_set_is_read_in_small_groups(spark, data_dir, tmp_path):
+    count = images.prepare_image_set(spark, f"{data_dir}/sf0.1", size=8, lake=str(tmp_path)).count()
+    files = [pq.ParquetFile(x).metadata for x in glob.glob(f"{tmp_path}/production/image_set/*/*.parquet")]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(groups) == count and max(groups) <= PART_IMAGES
+
+
+def test_mapped_arrays_keep_their_values(spark, odd):
+    table = images.valid_images(spark.read.parquet(f"{odd}/images.parquet"))
+    halves = map_images(table, lambda rgb: {"values": (rgb / 2).astype(np.float32).ravel()}, "image_id long, values array<float>")
+    expected = images.decode_images(spark, odd).select("image_id", F.transform("pixels", lambda v: (v / 2).cast("float")).alias("values"))
+    assert halves.exceptAll(expected).count() == 0 and halves.count() == expected.count()
