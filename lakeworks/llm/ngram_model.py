@@ -1,10 +1,12 @@
 """Scoring texts with an interpolated, modified Kneser-Ney trigram model.
 
 Counts are gathered in Spark and stored as sorted arrays of 64-bit keys, split by
-ranges of keys into files of the shared folder.  Workers map these files into
-memory, look up whole batches in sorted order and so touch only the pages they need;
-no machine has to hold the model.  The vocabulary has no cut-off and the model grows
-with the corpus.
+ranges of keys into files of the shared folder.  The numbers of pairs and triples are
+joined to the texts that need them: each batch of texts sends its different pairs and
+the words after them to the tasks of their ranges, and gets counts back.  A task maps
+the files of its own ranges into memory, so no machine has to hold or read the whole
+model.  Only the files of single words are mapped everywhere.  The vocabulary has no
+cut-off and the model grows with the corpus.
 
 Tokens are words (runs without ASCII white space, A to Z in lower case) and one end
 after each text, which also precedes the first word.  A text's first token is judged by
@@ -15,23 +17,30 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
 from urllib.parse import urlparse
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from lakeworks.llm.storage import brief_shuffles, new_folder
+from lakeworks.llm.storage import brief_shuffles, keep, new_folder
 from lakeworks.llm.words import mix, word_hashes
 from lakeworks.session import ship_package
 
 #: Tokens that a task gathers before it counts them or looks them up together.
 GATHERED = 1_500_000
+#: Tokens of texts that are scored together.
+SCORED = 500_000
+#: Parts of a table that are scored one after another, so that shuffle files take less room at a time.
+PASSES = 4
 _END_WORD = np.uint64(0)
 _M1, _M2 = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -138,48 +147,104 @@ class HashArrays:
             self._open[i] = _map(f"{self.folder}/{i}.keys", "<u8"), _Counts(f"{self.folder}/{i}")
         return self._open[i]
 
+    def find_in(self, i: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place in file i (-1 if missing) and count (0 if missing) of each key of its range, given in order."""
+        if not self.sizes[i] or not len(keys):
+            return np.full(len(keys), -1, dtype=np.int64), np.zeros(len(keys), dtype=np.int64)
+        stored, counts = self.file(i)
+        at = np.minimum(np.searchsorted(stored, keys), self.sizes[i] - 1)
+        hit = stored[at] == keys
+        return np.where(hit, at, -1), np.where(hit, counts.take(at), 0)
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the order of all keys (-1 if missing) and count (0 if missing) of each key."""
         wanted, back = np.unique(keys, return_inverse=True)
         place, count = np.full(len(wanted), -1, dtype=np.int64), np.zeros(len(wanted), dtype=np.int64)
-        cuts, before = self.cut(wanted), 0
-        for i, size in enumerate(self.sizes):
-            part = slice(cuts[i], cuts[i + 1])
-            if size and cuts[i + 1] > cuts[i]:
-                stored, counts = self.file(i)
-                at = np.minimum(np.searchsorted(stored, wanted[part]), size - 1)
-                hit = stored[at] == wanted[part]
-                place[part], count[part] = np.where(hit, at + before, -1), np.where(hit, counts.take(at), 0)
-            before += size
+        for i, ((a, b), before) in enumerate(zip(pairwise(self.cut(wanted)), self.starts[:-1], strict=True)):
+            if b > a:
+                at, count[a:b] = self.find_in(i, wanted[a:b])
+                place[a:b] = np.where(at < 0, -1, at + before)
         return place[back], count[back]
 
+    def counts_at(self, places: np.ndarray) -> np.ndarray:
+        """The count at each place in the order of all keys, given in order; 0 for -1."""
+        out, starts = np.zeros(len(places), dtype=np.int64), self.starts
+        for i, (a, b) in enumerate(pairwise(np.searchsorted(places, starts))):
+            if b > a:
+                out[a:b] = self.file(i)[1].take(places[a:b] - starts[i])
+        return out
+
+
+def _following(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different contexts in order, and for each entry its context's place there above the number of the next word."""
+    keys, place = np.unique(contexts, return_inverse=True)
+    return keys, place.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64)
+
+
+def _by_file(ranges: HashArrays, keys: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, slice, slice, np.uint64]]:
+    """For each file with any of the sorted ``keys``: its number, its part of them and of ``after``, and what to take from the latter.
+
+    ``after`` has sorted entries of ``_following``.
+    """
+    cuts = ranges.cut(keys)
+    ends = np.searchsorted(after, np.array(cuts, dtype=np.uint64) << np.uint64(32))
+    for i, (a, b) in enumerate(pairwise(cuts)):
+        if b > a:
+            yield i, slice(a, b), slice(ends[i], ends[i + 1]), np.uint64(a << 32)
+
+
+_BLOCKS = {"file": pa.int32(), "contexts": pa.binary(), "keys": pa.binary(), "counts": pa.binary()}
 
-def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], folder: str, begins: np.ndarray) -> tuple[HashArrays, int, list[int]]:
-    """Count the keys of all texts into files; also returns the sum of all counts and how many keys occur once to four times."""
+
+def _count(
+    docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], folder: str, begins: np.ndarray, contexts: HashArrays | None = None, vocabulary: int = 0
+) -> tuple[HashArrays, int, list[int]]:
+    """Count the keys of all texts into files; also returns the sum of all counts and how many keys occur once to four times.
+
+    With ``contexts``, ``keys_of`` returns two rows, the keys of pairs and the numbers of the
+    words after them.  These triples are counted where the file of their pairs is.
+    """
     ranges = HashArrays(folder, begins, [0] * len(begins))
 
+    def blocks(found: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+        if contexts is None:
+            keys, counts = np.unique(found, return_counts=True)
+            for i, (a, b) in enumerate(pairwise(ranges.cut(keys))):
+                if b > a:
+                    yield i, b"", _steps(keys[a:b]), _planes(counts[a:b].astype("<u4"))
+        else:
+            pairs, after = _following(*found)
+            after, counts = np.unique(after, return_counts=True)
+            for i, of_pairs, of_after, less in _by_file(contexts, pairs, after):
+                yield i, _steps(pairs[of_pairs]), _steps(after[of_after] - less), _planes(counts[of_after].astype("<u4"))
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            parts = [(i, slice(a, b)) for i, (a, b) in enumerate(pairwise(ranges.cut(keys))) if b > a]
-            columns = [i for i, _ in parts], [_steps(keys[x]) for _, x in parts], [_planes(counts[x].astype("<u4")) for _, x in parts]
-            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["file", "keys", "counts"])
+            columns = list(zip(*blocks(np.concatenate(waiting, axis=-1)), strict=True)) or [[]] * len(_BLOCKS)
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, _BLOCKS.values(), strict=True)], list(_BLOCKS))
 
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                 waiting.append(keys_of(part.column(0)))
-                if sum(map(len, waiting)) >= GATHERED:
+                if sum(x.shape[-1] for x in waiting) >= GATHERED:
                     yield flush()
                     waiting.clear()
         if waiting:
             yield flush()
 
+    def keys_in(file: int, pairs: bytes, keys: bytes) -> np.ndarray:
+        if contexts is None:
+            return _walked(keys)
+        after = _walked(keys)
+        places = contexts.find_in(file, _walked(pairs))[0] + contexts.starts[file]
+        return triple_keys(places[after >> np.uint64(32)], after & np.uint64(0xFFFFFFFF), vocabulary)
+
     def merge(table: pa.Table) -> pa.Table:
         file = table["file"][0].as_py()
-        keys, counts = np.concatenate([_walked(x.as_py()) for x in table["keys"]]), np.concatenate([_joined(x.as_py(), "<u4") for x in table["counts"]])
-        keys, counts = _total(keys, counts.astype(np.int64))
+        keys = np.concatenate([keys_in(file, x.as_py(), y.as_py()) for x, y in zip(table["contexts"], table["keys"], strict=True)])
+        keys, counts = _total(keys, np.concatenate([_joined(x.as_py(), "<u4") for x in table["counts"]]).astype(np.int64))
         os.makedirs(folder, exist_ok=True)
         _save(f"{folder}/{file}.keys", keys)
         _Counts.save(f"{folder}/{file}", counts)
@@ -187,7 +252,7 @@ def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], folder: s
         return pa.table({"file": pa.array([file], pa.int32()), "size": [len(keys)], "total": [int(counts.sum())], "few": pa.array([few], pa.list_(pa.int64()))})
 
     with brief_shuffles(docs.sparkSession):
-        parts = docs.mapInArrow(gather, "file int, keys binary, counts binary").groupBy("file")
+        parts = docs.mapInArrow(gather, "file int, contexts binary, keys binary, counts binary").groupBy("file")
         rows = parts.applyInArrow(merge, "file int, size long, total long, few array<long>").collect()
     for row in rows:
         ranges.sizes[row["file"]] = row["size"]
@@ -219,15 +284,19 @@ class Rows:
         os.makedirs(self.folder, exist_ok=True)
         _Counts.save(f"{self.folder}/{i}", values.reshape(-1))
 
+    def find_in(self, i: int, places: np.ndarray) -> np.ndarray:
+        """The numbers of each place in file i."""
+        if i not in self._open:
+            self._open[i] = _Counts(f"{self.folder}/{i}")
+        at = places[:, None] * self.width + np.arange(self.width)
+        return self._open[i].take(at.reshape(-1)).reshape(-1, self.width)
+
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The numbers of each place, given in order; zeros for -1."""
         out = np.zeros((len(wanted), self.width), dtype=np.int64)
         for i, (a, b) in enumerate(pairwise(np.searchsorted(wanted, self.starts))):
             if b > a:
-                if i not in self._open:
-                    self._open[i] = _Counts(f"{self.folder}/{i}")
-                at = (wanted[a:b, None] - self.starts[i]) * self.width + np.arange(self.width)
-                out[a:b] = self._open[i].take(at.reshape(-1)).reshape(-1, self.width)
+                out[a:b] = self.find_in(i, wanted[a:b] - self.starts[i])
         return out
 
 
@@ -254,38 +323,74 @@ class TrigramModel:
     kinds: int
     left_over: float
 
+    @property
+    def vocabulary(self) -> int:
+        return sum(self.words.sizes)
+
+    def answer(self, file: int, pairs: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of pairs in a file's range, and counts of the triples that ``after`` has as entries of ``_following``.
+
+        The numbers are a pair's count, its weight, and how many different words follow it once, twice, or more often.
+        """
+        place, seen = self.pairs.find_in(file, pairs)
+        numbers, hit = np.zeros((len(pairs), 5), dtype=np.int64), place >= 0
+        if hit.any():
+            numbers[hit] = np.column_stack([seen[hit], self.weights.find_in(file, place[hit]), self.after_pairs.find_in(file, place[hit])])
+        counts, context = np.zeros(len(after), dtype=np.int64), place[after >> np.uint64(32)]
+        known = context >= 0
+        keys = triple_keys(context[known] + self.pairs.starts[file], after[known] & np.uint64(0xFFFFFFFF), self.vocabulary)
+        counts[known] = self.triples.find_in(file, keys)[1]
+        return numbers, counts
+
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Tokens, known tokens, and log10 probabilities by single words and by the model, per text."""
         hashes, starts = tokens_of(texts)
-        ids, counts = self.words.find(hashes)
-        before = _previous(ids, starts, ids[-1:])
-        vocabulary = sum(self.words.sizes)
-        base = np.log10((counts + 1) / (self.tokens + vocabulary + 1))
-        of_triples, of_pairs, of_words = self.discounts
+        asked = Questions(self.words.find(hashes)[0], starts)
+        answers = [self.answer(i, asked.pairs[x], asked.after[y] - less) for i, x, y, less in _by_file(self.pairs, asked.pairs, asked.after)]
+        return self.judge(asked, answers)
 
+    def judge(self, asked: Questions, answers: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+        """The scores of texts from the answers of all files, in their order."""
+        ids, starts = asked.ids, asked.starts
+        of_triples, of_pairs, of_words = self.discounts
         wanted, back = np.unique(ids, return_inverse=True)
-        around = self.around.find(wanted)[back]
+        around, counts = self.around.find(wanted), self.words.counts_at(wanted)
+        base = np.log10((counts + 1) / (self.tokens + self.vocabulary + 1))[back]
         precede = around[:, 4]
-        chance = (precede - of_words[np.minimum(precede, 3)]) / max(self.kinds, 1) + self.left_over / (vocabulary + 1)
+        chance = ((precede - of_words[np.minimum(precede, 3)]) / max(self.kinds, 1) + self.left_over / (self.vocabulary + 1))[back]
 
-        pairs, seen = self.pairs.find(pair_keys(before, ids))
-        pairs, seen = np.where((before >= 0) & (ids >= 0), (pairs, seen), [[-1], [0]])
-        wanted, back = np.unique(pairs, return_inverse=True)
-        weight, after = self.weights.find(wanted)[back, 0], self.after_pairs.find(wanted)[back]
-        follow = _previous(around, starts, around[-1:])
-        chance = _interpolated(weight, follow[:, 3], follow[:, :3], of_pairs, chance)
-
-        context, seen = _previous(pairs, starts, -1), _previous(seen, starts, 0)
-        known = (context >= 0) & (ids >= 0)
-        triples = np.zeros(len(ids), dtype=np.int64)
-        triples[known] = self.triples.find(triple_keys(context[known], ids[known], vocabulary))[1]
-        full = np.log10(_interpolated(triples, seen, _previous(after, starts, 0), of_triples, chance))
+        # The last row is for tokens without a known pair.
+        numbers = np.concatenate([*(x for x, _ in answers), np.zeros((1, 5), dtype=np.int64)])
+        follow = _previous(back, starts, back[-1:])
+        chance = _interpolated(numbers[:, 1][asked.pair_at], around[:, 3], around[:, :3], of_pairs, chance, follow)
+        triples = np.concatenate([*(x for _, x in answers), np.zeros(1, dtype=np.int64)])[asked.after_at]
+        full = np.log10(_interpolated(triples, numbers[:, 0], numbers[:, 2:], of_triples, chance, _previous(asked.pair_at, starts, -1)))
 
         ends = np.append(starts[1:], len(ids))
-        sums = {"n_known": (counts > 0).astype(np.int64), "base_score": base, "score": full}
+        sums = {"n_known": (counts > 0).astype(np.int64)[back], "base_score": base, "score": full}
         return {"n_tokens": ends - starts} | {name: np.add.reduceat(x, starts) if len(starts) else x for name, x in sums.items()}
 
 
+class Questions:
+    """What the score of some texts depends on, from the numbers of their words (-1 if unknown) and where each text begins.
+
+    ``pairs`` has the keys of all different pairs of known words, ``after`` the different
+    words after each (entries of ``_following``), both in order.  ``pair_at`` and
+    ``after_at`` have the places of each token's pair and triple there, or -1.
+    """
+
+    def __init__(self, ids: np.ndarray, starts: np.ndarray):
+        self.ids, self.starts = ids, starts
+        before = _previous(ids, starts, ids[-1:])
+        known = (before >= 0) & (ids >= 0)
+        self.pair_at, self.after_at = np.full(len(ids), -1), np.full(len(ids), -1)
+        self.pairs, self.pair_at[known] = np.unique(pair_keys(before[known], ids[known]), return_inverse=True)
+        context = _previous(self.pair_at, starts, -1)
+        known = (context >= 0) & (ids >= 0)
+        after = context[known].astype(np.uint64) << np.uint64(32) | ids[known].astype(np.uint64)
+        self.after, self.after_at[known] = np.unique(after, return_inverse=True)
+
+
 def _previous(values: np.ndarray, starts: np.ndarray, first: np.ndarray | int) -> np.ndarray:
     """The value of the token before each one, and ``first`` at the beginning of texts."""
     before = np.roll(values, 1, axis=0)
@@ -293,10 +398,13 @@ def _previous(values: np.ndarray, starts: np.ndarray, first: np.ndarray | int) -
     return before
 
 
-def _interpolated(count: np.ndarray, total: np.ndarray, follow: np.ndarray, less: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Chances after a context with this total; what the discounts take goes by the chances after the shorter context."""
+def _interpolated(count: np.ndarray, total: np.ndarray, follow: np.ndarray, less: np.ndarray, shorter: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Chances after contexts with these totals; what the discounts take goes by the chances after the shorter context.
+
+    ``context`` has the place of each token's context in ``total`` and ``follow``.
+    """
     kept = np.where(total > 0, follow @ less[1:] / np.maximum(total, 1), 1.0)
-    return (count - less[np.minimum(count, 3)]) / np.maximum(total, 1) + kept * shorter
+    return (count - less[np.minimum(count, 3)]) / np.maximum(total, 1)[context] + kept[context] * shorter
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -344,10 +452,10 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
 
     def triples_of(texts: pa.Array) -> np.ndarray:
         keys, ids, begin = pairs_of(texts)
-        return np.delete(triple_keys(_previous(pairs.find(keys)[0], begin, 0), ids, vocabulary), begin)
+        return np.delete(np.stack([_previous(keys, begin, 0), ids.astype(np.uint64)]), begin, axis=1)
 
     begins = triple_keys(pairs.starts[:-1], np.zeros(files), vocabulary)
-    triples, _, of_triples = _count(texts, triples_of, f"{folder}/triples", begins)
+    triples, _, of_triples = _count(texts, triples_of, f"{folder}/triples", begins, pairs, vocabulary)
     after_pairs, weights, around = Rows(f"{folder}/after", pairs.starts, 3), Rows(f"{folder}/weights", pairs.starts, 1), Rows(f"{folder}/around", words.starts, 5)
 
     def precede(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,13 +469,12 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
                 after_pairs.save(file, np.stack([np.bincount(context[level == k], minlength=pairs.sizes[file]) for k in (1, 2, 3)], axis=1))
                 middle = unmix(pairs.file(file)[0][context]) & np.uint64(0xFFFFFFFF)
                 last = keys & np.uint64((1 << vocabulary.bit_length()) - 1)
-                places, n = np.unique(pairs.find(pair_keys(middle, last))[0], return_counts=True)
-                cuts = np.searchsorted(places, pairs.starts)
-                found |= {i: (_steps(places[a:b]), _planes(n[a:b].astype("<u4"))) for i, (a, b) in enumerate(pairwise(cuts)) if b > a}
+                ends, n = np.unique(pair_keys(middle, last), return_counts=True)
+                found |= {i: (_steps(ends[a:b]), _planes(n[a:b].astype("<u4"))) for i, (a, b) in enumerate(pairwise(pairs.cut(ends))) if b > a}
             elif pairs.sizes[file]:
                 after_pairs.save(file, np.zeros((pairs.sizes[file], 3), dtype=np.int64))
             columns = zip(*((i, *x) for i, x in found.items()), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["of", "places", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["of", "ends", "n"])
 
     def weigh(table: pa.Table) -> pa.Table:
         """Save the weights of a file's pairs; returns numbers for both words of each pair, by the file of the word."""
@@ -375,8 +482,8 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
         if pairs.sizes[file]:
             keys, counts = pairs.file(file)
             weight = np.zeros(len(keys), dtype=np.int64)
-            for places, n in zip(table["places"], table["n"], strict=True):
-                weight[_walked(places.as_py()).astype(np.int64) - pairs.starts[file]] += _joined(n.as_py(), "<u4")
+            for ends, n in zip(table["ends"], table["n"], strict=True):
+                weight[pairs.find_in(file, _walked(ends.as_py()))[0]] += _joined(n.as_py(), "<u4")
             both = unmix(keys)
             first, second = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
             # The end has the smallest hash, so its number is 0.
@@ -402,8 +509,9 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
         n = [*total[:, [0, 1, 5, 6]].sum(axis=0).tolist(), *np.bincount(np.minimum(total[:, 4], 5), minlength=6)[1:].tolist(), int(total[:, 4].sum())]
         return pa.table({"n": pa.array([n], pa.list_(pa.int64()))})
 
-    ends = spark.range(0, files, 1, files).mapInArrow(precede, "of int, places binary, n binary")
-    sums = ends.groupBy("of").applyInArrow(weigh, "of int, ids binary, sums binary").groupBy("of").applyInArrow(surround, "n array<long>").collect()
+    ends = spark.range(0, files, 1, files).mapInArrow(precede, "of int, ends binary, n binary")
+    with brief_shuffles(spark):
+        sums = ends.groupBy("of").applyInArrow(weigh, "of int, ids binary, sums binary").groupBy("of").applyInArrow(surround, "n array<long>").collect()
     n = np.sum([row["n"] for row in sums] or [[0] * 10], axis=0).tolist()
     singles, kinds = n[4:9], n[9]
     less = discounts(singles[:4])
@@ -411,25 +519,80 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
     return TrigramModel(words, pairs, triples, after_pairs, weights, around, tokens, [discounts(of_triples), discounts(n[:4]), less], kinds, left_over)
 
 
-def score_texts(docs: DataFrame, model: TrigramModel, text_column: str = "text") -> DataFrame:
+def _to_bytes(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def score_texts(docs: DataFrame, model: TrigramModel, text_column: str = "text", kept_columns: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each whole text.
 
     ``base_score`` is the log10 probability by counts of single tokens with one added to
     each, ``score`` that of the trigram model; a text's perplexity is 10 to the power of
-    ``-score / n_tokens``.  Columns that already have these names are replaced.
+    ``-score / n_tokens``.  Columns that already have these names are replaced.  The result
+    is stored in the shared folder, with ``kept_columns`` only, if given.
     """
     ship_package(docs.sparkSession)
     new = {"n_tokens": LongType(), "n_known": LongType(), "base_score": DoubleType(), "score": DoubleType()}
-    docs = docs.drop(*new)
-    place = docs.columns.index(text_column)
+    kept = [x for x in docs.columns if x not in new and (kept_columns is None or x in kept_columns)]
+    rows = docs.select(*(F.col(f"`{x}`") for x in kept), F.col(f"`{text_column}`").alias("__text"))
+    files = len(model.pairs.sizes)
+    kinds = {"batch": pa.string(), "file": pa.int32(), "first": pa.binary(), "second": pa.binary(), "rows": pa.binary()}
+    schema = "batch string, file int, first binary, second binary, rows binary"
+
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), kinds.values(), strict=True)], list(kinds))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each file that has to answer, and one with the texts' own columns, words and lengths."""
+        waiting: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
+        task, n = TaskContext.get().partitionId(), 0
+
+        def flush() -> pa.RecordBatch:
+            lengths = np.concatenate([np.diff(starts, append=len(hashes)) for _, hashes, starts in waiting])
+            asked = Questions(model.words.find(np.concatenate([hashes for _, hashes, _ in waiting]))[0], np.cumsum(lengths) - lengths)
+            words, lengths = _planes((asked.ids + 1).astype("<u4")), _planes(lengths.astype("<u8"))
+            # The checksum keeps the texts of a repeated task apart from the answers to the first one, if they differ.
+            batch = f"{task}-{n}-{crc32(words)}"
+            found = [(batch, i, _steps(asked.pairs[x]), _steps(asked.after[y] - less), None) for i, x, y, less in _by_file(model.pairs, asked.pairs, asked.after)]
+            return table([*found, (batch, (task + n) % files, words, lengths, _to_bytes(pa.Table.from_batches([x for x, _, _ in waiting])))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
-                scores = model.score(part.column(place))
-                yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(scores[x]) for x in new)], [*part.schema.names, *new])
+            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+                waiting.append((part.select(range(len(kept))), *tokens_of(part.column(len(kept)))))
+                if sum(len(x) for _, x, _ in waiting) >= SCORED:
+                    yield flush()
+                    waiting.clear()
+                    n += 1
+        if sum(len(x) for _, x, _ in waiting):
+            yield flush()
 
-    return docs.mapInArrow(run, StructType([*docs.schema, *(StructField(k, v) for k, v in new.items())]))
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["rows"] is None:
+                    numbers, counts = model.answer(row["file"], _walked(row["first"]), _walked(row["second"]))
+                    row |= {"first": _planes(numbers.T.reshape(-1)), "second": _planes(counts)}
+                yield table([tuple(row.values())])
+
+    def judge(group: pa.Table) -> pa.Table:
+        parts = sorted(group.to_pylist(), key=lambda row: (row["rows"] is not None, row["file"]))
+        own = parts.pop()
+        lengths = _joined(own["second"], "<i8")
+        asked = Questions(_joined(own["first"], "<u4").astype(np.int64) - 1, np.cumsum(lengths) - lengths)
+        scores = model.judge(asked, [(_joined(x["first"], "<i8").reshape(5, -1).T, _joined(x["second"], "<i8")) for x in parts])
+        scored = pa.ipc.open_stream(own["rows"]).read_all()
+        return pa.Table.from_arrays([*scored.columns, *(pa.array(scores[x]) for x in new)], [*kept, *new])
+
+    scored, result = [], StructType([*rows.schema[:-1], *(StructField(k, v) for k, v in new.items())])
+    with brief_shuffles(docs.sparkSession):
+        for i in range(PASSES):
+            part = rows.where(F.pmod(F.xxhash64("__text"), F.lit(PASSES)) == i)
+            answers = part.mapInArrow(ask, schema).repartition(files, "file").mapInArrow(answer, schema)
+            scored.append(keep(answers.groupBy("batch").applyInArrow(judge, result), "scores"))
+    return reduce(DataFrame.unionAll, scored)
 
 
 def held_out(key: Column, folds: int = 7, fold: int = 2) -> Column:

@@ -85,7 +85,7 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     held_out = ngram_model.held_out(F.col("doc_id"))
     model = ngram_model.train(docs.where(~held_out))
-    scored = ngram_model.score_texts(docs, model)
+    scored = ngram_model.score_texts(docs, model, kept_columns=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

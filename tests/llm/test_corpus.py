@@ -235,6 +235,21 @@ def test_model_scores(spark, odd_docs):
     assert ngram_model.train(odd_docs.limit(0)).score(pa.array(["x"]))["n_known"].tolist() == [0]
 
 
+def test_scoring_reads_only_the_files_of_the_pairs_in_question(spark, odd_docs):
+    model = ngram_model.train(odd_docs)
+    scored = ngram_model.score_texts(odd_docs.repartition(3), model)
+    assert scored.columns == [*odd_docs.columns, "n_tokens", "n_known", "base_score", "score"]
+    rows = scored.collect()
+    alone = model.score(pa.array([r.text for r in rows], pa.string()))
+    assert len(rows) == odd_docs.count() and np.allclose([r.score for r in rows], alone["score"], atol=1e-9)
+    asked = ngram_model.Questions(np.arange(50), np.array([0]))
+    for files in (model.pairs, model.triples, model.weights, model.after_pairs):
+        files._open.clear()
+    cuts = model.pairs.cut(asked.pairs)
+    model.answer(1, asked.pairs[cuts[1] : cuts[2]], np.zeros(0, dtype=np.uint64))
+    assert {i for files in (model.pairs, model.triples, model.weights, model.after_pairs) for i in files._open} <= {1}
+
+
 def kneser_ney(texts: list[list[str]], context: list[str], word: str) -> float:
     """The chance of a word by the definition, from lists of all n-grams."""
     lines = [["</s>", *t, "</s>"] for t in texts]
