@@ -175,16 +175,11 @@ class HashArrays:
         return out
 
 
-def _following(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different contexts in order, and for each entry its context's place there above the number of the next word."""
-    keys, place = np.unique(contexts, return_inverse=True)
-    return keys, place.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64)
-
-
 def _by_file(ranges: HashArrays, keys: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, slice, slice, np.uint64]]:
     """For each file with any of the sorted ``keys``: its number, its part of them and of ``after``, and what to take from the latter.
 
-    ``after`` has sorted entries of ``_following``.
+    ``after`` has a sorted entry for each pair and next word: the pair's place in ``keys``
+    in the upper half, the word's number in the lower one.
     """
     cuts = ranges.cut(keys)
     ends = np.searchsorted(after, np.array(cuts, dtype=np.uint64) << np.uint64(32))
@@ -193,70 +188,74 @@ def _by_file(ranges: HashArrays, keys: np.ndarray, after: np.ndarray) -> Iterato
             yield i, slice(a, b), slice(ends[i], ends[i + 1]), np.uint64(a << 32)
 
 
-_BLOCKS = {"file": pa.int32(), "contexts": pa.binary(), "keys": pa.binary(), "counts": pa.binary()}
+_BLOCKS = {"file": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "after": pa.binary(), "after_counts": pa.binary()}
+#: Stands for the word after a text's last pair.
+_NONE = np.uint64(0xFFFFFFFF)
+
+
+def _store(folder: str, file: int, keys: np.ndarray, counts: np.ndarray) -> list[int]:
+    """Write one file of counted keys; returns the number of keys, the sum of counts, and how many keys occur once to four times."""
+    keys, counts = _total(keys, counts.astype(np.int64))
+    os.makedirs(folder, exist_ok=True)
+    _save(f"{folder}/{file}.keys", keys)
+    _Counts.save(f"{folder}/{file}", counts)
+    return [len(keys), int(counts.sum()), *np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()]
 
 
-def _count(
-    docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], folder: str, begins: np.ndarray, contexts: HashArrays | None = None, vocabulary: int = 0
-) -> tuple[HashArrays, int, list[int]]:
-    """Count the keys of all texts into files; also returns the sum of all counts and how many keys occur once to four times.
+def _count(docs: DataFrame, found_in: Callable[[pa.Array], np.ndarray], folders: list[str], begins: np.ndarray, vocabulary: int = 0) -> tuple[list[HashArrays], np.ndarray]:
+    """Count what ``found_in`` finds in all texts, into files of one or two folders.
 
-    With ``contexts``, ``keys_of`` returns two rows, the keys of pairs and the numbers of the
-    words after them.  These triples are counted where the file of their pairs is.
+    It returns keys or, for two folders, keys of pairs and the numbers of the words after
+    them.  Such triples lie in the file of their pair, by its place there.  Also returns for
+    each folder the sum of all counts and how many keys occur once to four times.
     """
-    ranges = HashArrays(folder, begins, [0] * len(begins))
-
-    def blocks(found: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-        if contexts is None:
-            keys, counts = np.unique(found, return_counts=True)
-            for i, (a, b) in enumerate(pairwise(ranges.cut(keys))):
-                if b > a:
-                    yield i, b"", _steps(keys[a:b]), _planes(counts[a:b].astype("<u4"))
-        else:
-            pairs, after = _following(*found)
-            after, counts = np.unique(after, return_counts=True)
-            for i, of_pairs, of_after, less in _by_file(contexts, pairs, after):
-                yield i, _steps(pairs[of_pairs]), _steps(after[of_after] - less), _planes(counts[of_after].astype("<u4"))
+    ranges = [HashArrays(folder, begins, [0] * len(begins)) for folder in folders]
+
+    def blocks(found: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
+        keys, place, counts = np.unique(found[0], return_inverse=True, return_counts=True)
+        after, after_counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        if len(folders) > 1:
+            more = found[1] != _NONE
+            after, after_counts = np.unique(place[more].astype(np.uint64) << np.uint64(32) | found[1][more], return_counts=True)
+        for i, x, y, less in _by_file(ranges[0], keys, after):
+            yield i, _steps(keys[x]), _planes(counts[x].astype("<u4")), _steps(after[y] - less), _planes(after_counts[y].astype("<u4"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            columns = list(zip(*blocks(np.concatenate(waiting, axis=-1)), strict=True)) or [[]] * len(_BLOCKS)
+            columns = list(zip(*blocks(np.concatenate(waiting, axis=1)), strict=True)) or [[]] * len(_BLOCKS)
             return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, _BLOCKS.values(), strict=True)], list(_BLOCKS))
 
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                waiting.append(keys_of(part.column(0)))
-                if sum(x.shape[-1] for x in waiting) >= GATHERED:
+                waiting.append(np.atleast_2d(found_in(part.column(0))))
+                if sum(x.shape[1] for x in waiting) >= GATHERED:
                     yield flush()
                     waiting.clear()
         if waiting:
             yield flush()
 
-    def keys_in(file: int, pairs: bytes, keys: bytes) -> np.ndarray:
-        if contexts is None:
-            return _walked(keys)
-        after = _walked(keys)
-        places = contexts.find_in(file, _walked(pairs))[0] + contexts.starts[file]
-        return triple_keys(places[after >> np.uint64(32)], after & np.uint64(0xFFFFFFFF), vocabulary)
-
     def merge(table: pa.Table) -> pa.Table:
         file = table["file"][0].as_py()
-        keys = np.concatenate([keys_in(file, x.as_py(), y.as_py()) for x, y in zip(table["contexts"], table["keys"], strict=True)])
-        keys, counts = _total(keys, np.concatenate([_joined(x.as_py(), "<u4") for x in table["counts"]]).astype(np.int64))
-        os.makedirs(folder, exist_ok=True)
-        _save(f"{folder}/{file}.keys", keys)
-        _Counts.save(f"{folder}/{file}", counts)
-        few = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
-        return pa.table({"file": pa.array([file], pa.int32()), "size": [len(keys)], "total": [int(counts.sum())], "few": pa.array([few], pa.list_(pa.int64()))})
+        keys, counts = [_walked(x.as_py()) for x in table["keys"]], np.concatenate([_joined(x.as_py(), "<u4") for x in table["counts"]])
+        figures = [_store(folders[0], file, np.concatenate(keys), counts)]
+        if len(folders) > 1:
+            if figures[0][0].bit_length() + vocabulary.bit_length() > 64:
+                raise ValueError("the numbers of a pair and a word have more than 64 bits")
+            stored = _map(f"{folders[0]}/{file}.keys", "<u8")
+            after = [_walked(x.as_py()) for x in table["after"]]
+            triples = [triple_keys(np.searchsorted(stored, x)[y >> np.uint64(32)], y & _NONE, vocabulary) for x, y in zip(keys, after, strict=True)]
+            figures.append(_store(folders[1], file, np.concatenate(triples), np.concatenate([_joined(x.as_py(), "<u4") for x in table["after_counts"]])))
+        return pa.table({"file": pa.array([file], pa.int32()), "figures": pa.array([figures], pa.list_(pa.list_(pa.int64())))})
 
     with brief_shuffles(docs.sparkSession):
-        parts = docs.mapInArrow(gather, "file int, contexts binary, keys binary, counts binary").groupBy("file")
-        rows = parts.applyInArrow(merge, "file int, size long, total long, few array<long>").collect()
+        parts = docs.mapInArrow(gather, "file int, keys binary, counts binary, after binary, after_counts binary").groupBy("file")
+        rows = parts.applyInArrow(merge, "file int, figures array<array<long>>").collect()
     for row in rows:
-        ranges.sizes[row["file"]] = row["size"]
-    return ranges, sum(row["total"] for row in rows), np.sum([row["few"] for row in rows] or [[0] * 4], axis=0).tolist()
+        for counted, figures in zip(ranges, row["figures"], strict=True):
+            counted.sizes[row["file"]] = figures[0]
+    return ranges, np.sum([row["figures"] for row in rows] or [[[0] * 6] * len(folders)], axis=0)[:, 1:]
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -328,7 +327,7 @@ class TrigramModel:
         return sum(self.words.sizes)
 
     def answer(self, file: int, pairs: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of pairs in a file's range, and counts of the triples that ``after`` has as entries of ``_following``.
+        """Numbers of pairs in a file's range, and counts of the triples that ``after`` names as in ``_by_file``.
 
         The numbers are a pair's count, its weight, and how many different words follow it once, twice, or more often.
         """
@@ -338,7 +337,7 @@ class TrigramModel:
             numbers[hit] = np.column_stack([seen[hit], self.weights.find_in(file, place[hit]), self.after_pairs.find_in(file, place[hit])])
         counts, context = np.zeros(len(after), dtype=np.int64), place[after >> np.uint64(32)]
         known = context >= 0
-        keys = triple_keys(context[known] + self.pairs.starts[file], after[known] & np.uint64(0xFFFFFFFF), self.vocabulary)
+        keys = triple_keys(context[known], after[known] & np.uint64(0xFFFFFFFF), self.vocabulary)
         counts[known] = self.triples.find_in(file, keys)[1]
         return numbers, counts
 
@@ -375,7 +374,7 @@ class Questions:
     """What the score of some texts depends on, from the numbers of their words (-1 if unknown) and where each text begins.
 
     ``pairs`` has the keys of all different pairs of known words, ``after`` the different
-    words after each (entries of ``_following``), both in order.  ``pair_at`` and
+    words after each (as in ``_by_file``), both in order.  ``pair_at`` and
     ``after_at`` have the places of each token's pair and triple there, or -1.
     """
 
@@ -419,7 +418,7 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def triple_keys(pairs: np.ndarray, words: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Keys of a pair's number and the next word's, each different, in the order of the pairs."""
+    """Keys of a pair's place in its file and the next word's number, each different, in the order of the pairs."""
     return pairs.astype(np.uint64) << np.uint64(vocabulary.bit_length()) | words.astype(np.uint64)
 
 
@@ -436,26 +435,20 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
     even = np.array([(i << 64) // files for i in range(files)], dtype=np.uint64)
     texts = docs.select(text_column)
 
-    words, tokens, _ = _count(texts, lambda x: tokens_of(x)[0], f"{folder}/words", even)
-    vocabulary = sum(words.sizes)
+    (words,), of_words = _count(texts, lambda x: tokens_of(x)[0], [f"{folder}/words"], even)
+    tokens, vocabulary = int(of_words[0][0]), sum(words.sizes)
     if vocabulary >= 1 << 32:
         raise ValueError("the vocabulary has more than 2**32 words")
 
-    def pairs_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def followed_pairs(texts: pa.Array) -> np.ndarray:
         hashes, begin = tokens_of(texts)
         ids = words.find(hashes)[0]
-        return pair_keys(_previous(ids, begin, ids[-1:]), ids), ids, begin
-
-    pairs, _, _ = _count(texts, lambda x: pairs_of(x)[0], f"{folder}/pairs", even)
-    if sum(pairs.sizes).bit_length() + vocabulary.bit_length() > 64:
-        raise ValueError("the numbers of a pair and a word have more than 64 bits")
-
-    def triples_of(texts: pa.Array) -> np.ndarray:
-        keys, ids, begin = pairs_of(texts)
-        return np.delete(np.stack([_previous(keys, begin, 0), ids.astype(np.uint64)]), begin, axis=1)
+        after = np.roll(ids.astype(np.uint64), -1)
+        after[begin - 1] = _NONE
+        return np.stack([pair_keys(_previous(ids, begin, ids[-1:]), ids), after])
 
-    begins = triple_keys(pairs.starts[:-1], np.zeros(files), vocabulary)
-    triples, _, of_triples = _count(texts, triples_of, f"{folder}/triples", begins, pairs, vocabulary)
+    (pairs, triples), figures = _count(texts, followed_pairs, [f"{folder}/pairs", f"{folder}/triples"], even, vocabulary)
+    of_triples = figures[1][1:].tolist()
     after_pairs, weights, around = Rows(f"{folder}/after", pairs.starts, 3), Rows(f"{folder}/weights", pairs.starts, 1), Rows(f"{folder}/around", words.starts, 5)
 
     def precede(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -465,7 +458,7 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
             if triples.sizes[file]:
                 keys, counts = triples.file(file)
                 level = np.minimum(counts.low, 3)
-                context = (keys >> np.uint64(vocabulary.bit_length())).astype(np.int64) - pairs.starts[file]
+                context = (keys >> np.uint64(vocabulary.bit_length())).astype(np.int64)
                 after_pairs.save(file, np.stack([np.bincount(context[level == k], minlength=pairs.sizes[file]) for k in (1, 2, 3)], axis=1))
                 middle = unmix(pairs.file(file)[0][context]) & np.uint64(0xFFFFFFFF)
                 last = keys & np.uint64((1 << vocabulary.bit_length()) - 1)
