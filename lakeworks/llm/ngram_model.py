@@ -40,7 +40,7 @@ GATHERED = 1_500_000
 #: Tokens of texts that are scored together.
 SCORED = 500_000
 #: Parts of a table that are scored one after another, so that shuffle files take less room at a time.
-PASSES = 4
+PASSES = 5
 _END_WORD = np.uint64(0)
 _M1, _M2 = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -75,10 +75,12 @@ def _map(path: str, kind: str) -> np.ndarray:
 
 def _planes(values: np.ndarray) -> bytes:
     """The lowest bytes of all values, then the next ones, and so on: zeros lie together and take little room when compressed."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True) if planes else b""
 
 
-def _joined(planes: bytes, kind: str) -> np.ndarray:
+def _joined(packed: bytes, kind: str) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True) if packed else b""
     return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
