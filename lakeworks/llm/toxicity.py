@@ -12,6 +12,7 @@ and a logistic curve is fitted to these scores, with the rare label given more w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,14 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(owners)
 
 
+def stored_examples(rows: pa.Array) -> list[np.ndarray]:
+    """The features of each row, as views of the Arrow data: thousands of examples take no memory besides it."""
+    rows = rows.cast(pa.large_binary())
+    offsets = np.frombuffer(rows.buffers()[1], dtype=np.int64)[rows.offset : rows.offset + len(rows) + 1] // 4
+    values = np.frombuffer(rows.buffers()[2] or b"", dtype="<u4")
+    return [values[a:b] for a, b in pairwise(offsets.tolist())]
+
+
 def learn(examples: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, float]:
     """Weights and bias after ``PASSES`` passes over the examples, each an array of distinct features."""
     size = 1 << FEATURE_BITS
@@ -52,7 +61,8 @@ def learn(examples: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, fl
         return np.where(np.abs(z) <= L1, 0.0, -(z - np.sign(z) * L1) / ((RATE_OFFSET + np.sqrt(n)) / RATE))
 
     for _ in range(PASSES):
-        for x, y in zip(examples, labels, strict=True):
+        for found, y in zip(examples, labels, strict=True):
+            x = found.astype(np.int64)
             w, w0 = weights(z[x], n[x]), -z0 / ((RATE_OFFSET + np.sqrt(n0)) / RATE)
             g = 1 / (1 + np.exp(-np.clip(w.sum() + w0, -35, 35))) - y
             for_each, for_bias = (np.sqrt(n[x] + g * g) - np.sqrt(n[x])) / RATE, (np.sqrt(n0 + g * g) - np.sqrt(n0)) / RATE
@@ -116,9 +126,12 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(examples, pa.binary()), part.column(2)], ["id", "features", "label"])
 
     def learn_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
-        if rows:
-            weights, bias = fit([np.frombuffer(x, dtype="<u4").astype(np.int64) for x, _ in rows], [y for _, y in rows])
+        examples, labels = [], []
+        for batch in batches:
+            examples += stored_examples(batch.column(0))
+            labels += batch.column(1).to_pylist()
+        if examples:
+            weights, bias = fit(examples, labels)
             used = np.flatnonzero(weights)
             yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(weights[used], bias))], ["feature", "weight"])
 

@@ -283,6 +283,16 @@ def test_scores_use_two_words_of_context(spark):
     assert abs(sum(kneser_ney(texts, ["a", "b"], w) for w in [*"abcdefgz", "</s>"]) - 1) < 1e-9
 
 
+def test_stored_examples_are_views_of_the_arrow_data():
+    features = [np.arange(n, dtype="<u4") for n in (3, 0, 5, 2)]
+    stored = pa.array([x.tobytes() for x in features], pa.binary())
+    data = np.frombuffer(stored.buffers()[2], dtype="<u4")
+    for part, expected in ((stored, features), (stored.slice(1, 2), features[1:3]), (stored.slice(0, 0), [])):
+        found = toxicity.stored_examples(part)
+        assert [x.tolist() for x in found] == [x.tolist() for x in expected]
+        assert all(np.shares_memory(x, data) for x in found if len(x))
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up texts; "nasty" stands for an insult.
     rng = random.Random(4)
