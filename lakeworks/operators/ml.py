@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from lakeworks.functions.scalar import keyed_uniform
 from lakeworks.operators.windows import row_index
 
+PARTITION_ROWS = 100_000  # training rows in each partition, about
+
 
 def assemble_features(df: DataFrame, features: list[str], out: str = "features", fill: float | None = 0.0) -> DataFrame:
     """Pack feature columns into one vector column; NULL features become ``fill``."""
@@ -145,6 +147,14 @@ def train_forest(df: DataFrame, features: list[str], label: str, **params) -> Pi
     return forest_pipeline(features, label, **params).fit(df.na.fill(0.0, subset=features))
 
 
+def few_partitions(df: DataFrame, key: str, rows: int = PARTITION_ROWS) -> DataFrame:
+    """``df`` in as few partitions as its size needs, each in order of the unique ``key``.
+
+    In each step of a forest every partition sends figures of all nodes, however few rows it has.
+    """
+    return df.repartition(-(-df.count() // rows) or 1, key).sortWithinPartitions(key)
+
+
 def tune_forest(
     df: DataFrame, features: list[str], label: str, keys: list[str], trees: tuple[int, ...], depths: tuple[int, ...], folds: int = 3
 ) -> tuple[PipelineModel, dict[tuple[int, int], float]]:
@@ -154,6 +164,7 @@ def tune_forest(
     in the order of a keyed draw, so folds differ by one row at most.
     """
     drawn = row_index(df.na.fill(0.0, subset=features).withColumn("_u", keyed_uniform("fold", *[F.col(k) for k in keys])), ["_u", *keys], name="_row")
+    rows = few_partitions(drawn, "_row").withColumn("_fold", (F.col("_row") % folds).cast("int"))
     pipeline = forest_pipeline(features, label)
     forest = pipeline.getStages()[-1]
     grid = [{forest.numTrees: n, forest.maxDepth: depth} for n in trees for depth in depths]
@@ -165,7 +176,7 @@ def tune_forest(
         foldCol="_fold",
         parallelism=len(grid),
     )
-    found = search.fit(drawn.withColumn("_fold", (F.col("_row") % folds).cast("int")))
+    found = search.fit(rows)
     return found.bestModel, dict(zip([(n, depth) for n in trees for depth in depths], map(float, found.avgMetrics), strict=True))
 
 

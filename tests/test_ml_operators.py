@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from lakeworks.operators.ml import assemble_features, batch_infer, binary_log_loss, random_vectors
+from lakeworks.operators.ml import assemble_features, batch_infer, binary_log_loss, few_partitions, random_vectors
 
 
 def test_assemble_features_fills_nulls(spark):
@@ -19,6 +19,16 @@ def test_assemble_features_fills_nulls(spark):
     assert rows == [[1.0, 0.0], [0.0, 2.0]]
 
 
+def test_training_rows_lie_in_as_few_partitions_as_their_number_needs(spark):
+    rows = spark.range(1000).repartition(40)
+    assert few_partitions(rows, "id").rdd.getNumPartitions() == 1
+    assert few_partitions(rows.limit(0), "id").rdd.getNumPartitions() == 1
+    several = few_partitions(rows, "id", rows=300)
+    parts = several.rdd.map(lambda r: r.id).glom().collect()
+    assert len(parts) == 4 and all(part == sorted(part) for part in parts)
+    assert sorted(i for part in parts for i in part) == list(range(1000))
+
+
 def test_random_vectors_are_repeatable_and_in_range(spark):
     first = random_vectors(spark, 20, dim=7).orderBy("vector_id").collect()
     again = random_vectors(spark, 20, dim=7).orderBy("vector_id").collect()
