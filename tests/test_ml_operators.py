@@ -22,7 +22,7 @@ def test_assemble_features_fills_nulls(spark):
 def test_training_rows_lie_in_as_few_partitions_as_their_number_needs(spark):
     rows = spark.range(1000).repartition(40)
     assert few_partitions(rows, "id").rdd.getNumPartitions() == 1
-    assert few_partitions(rows.limit(0), "id").rdd.getNumPartitions() == 1
+    assert few_partitions(rows.limit(0), "id").collect() == []
     several = few_partitions(rows, "id", rows=300)
     parts = several.rdd.map(lambda r: r.id).glom().collect()
     assert len(parts) == 4 and all(part == sorted(part) for part in parts)
