@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 #: With these, two bags of similarity 0.8 share no band in about 7 of a million cases.
 BANDS, BAND_SIZE = 30, 5
 _PARITY = [f"parity{i}" for i in range(8)]
-_BATCH_ROWS = 1000
+_BATCH_ROWS = 250
 _SALT = np.uint64(0xA0761D6478BD642F)
 
 

@@ -29,7 +29,7 @@ LABELLED_ROWS = 12_000
 PASSES, FOLDS = 4, 3
 RATE, RATE_OFFSET, L1 = 1.0, 1.0, 12.0
 _PAIR, _SKIP = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
-_BATCH_ROWS = 1000
+_BATCH_ROWS = 250
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +44,15 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(owners)
 
 
+def distinct_features(texts: pa.Array) -> pa.Array:
+    """The sorted distinct features of each text, as little-endian unsigned 32-bit integers."""
+    found, rows = features(texts)
+    keys = np.unique(rows << FEATURE_BITS | found)
+    splits = np.searchsorted(keys, np.arange(len(texts) + 1) << FEATURE_BITS)
+    found = (keys & ((1 << FEATURE_BITS) - 1)).astype("<u4")
+    return pa.array([found[a:b].tobytes() for a, b in pairwise(splits)], pa.binary())
+
+
 def stored_examples(rows: pa.Array) -> list[np.ndarray]:
     """The features of each row, as views of the Arrow data: thousands of examples take no memory besides it."""
     rows = rows.cast(pa.large_binary())
@@ -120,10 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, _BATCH_ROWS) for i in range(0, len(batch), _BATCH_ROWS)):
-                found = np.unique(np.stack(features(part.column(1))[::-1]), axis=1) if len(part) else np.zeros((2, 0), dtype=np.int64)
-                splits = np.searchsorted(found[0], np.arange(len(part) + 1))
-                examples = [found[1, a:b].astype("<u4").tobytes() for a, b in zip(splits[:-1], splits[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(examples, pa.binary()), part.column(2)], ["id", "features", "label"])
+                yield pa.RecordBatch.from_arrays([part.column(0), distinct_features(part.column(1)), part.column(2)], ["id", "features", "label"])
 
     def learn_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, labels = [], []

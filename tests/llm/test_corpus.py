@@ -7,6 +7,7 @@ import math
 import random
 import re
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -293,6 +294,19 @@ def test_stored_examples_are_views_of_the_arrow_data():
         assert all(np.shares_memory(x, data) for x in found if len(x))
 
 
+def test_features_are_distinct_and_take_little_memory():
+    rng = random.Random(6)
+    texts = pa.array([prose(rng, 600) for _ in range(250)] + ["", None, "a a a"])
+    toxicity.distinct_features(texts)
+    tracemalloc.start()
+    stored = toxicity.distinct_features(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found, rows = toxicity.features(texts)
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in stored.to_pylist()] == [sorted(set(found[rows == i].tolist())) for i in range(len(texts))]
+    assert peak < 52 * len(found)  # bytes
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up texts; "nasty" stands for an insult.
     rng = random.Random(4)
