@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from lakeworks.llm.storage import brief_shuffles, keep, new_folder
-from lakeworks.llm.words import mix, word_hashes
+from lakeworks.llm.words import word_hashes
 from lakeworks.session import ship_package
 
 #: Tokens that a task gathers before it counts them or looks them up together.
@@ -42,16 +42,9 @@ SCORED = 500_000
 #: Parts of a table that are scored one after another, so that shuffle files take less room at a time.
 PASSES = 5
 _END_WORD = np.uint64(0)
-_M1, _M2 = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-
-
-def unmix(x: np.ndarray) -> np.ndarray:
-    """The inverse of ``mix``."""
-    x = x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))
-    x = x * np.uint64(pow(_M2, -1, 1 << 64))
-    x = x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))
-    x = x * np.uint64(pow(_M1, -1, 1 << 64))
-    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+_FACTORS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+#: Stands for the word after a text's last pair; numbers of words are smaller.
+_NONE = np.uint64(0xFFFFFFFF)
 
 
 def shared_path(uri: str) -> str:
@@ -177,22 +170,20 @@ class HashArrays:
         return out
 
 
-def _by_file(ranges: HashArrays, keys: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, slice, slice, np.uint64]]:
+def _by_file(ranges: HashArrays, keys: np.ndarray, after: np.ndarray, vocabulary: int) -> Iterator[tuple[int, slice, slice, np.uint64]]:
     """For each file with any of the sorted ``keys``: its number, its part of them and of ``after``, and what to take from the latter.
 
-    ``after`` has a sorted entry for each pair and next word: the pair's place in ``keys``
-    in the upper half, the word's number in the lower one.
+    ``after`` has the sorted triple keys of each pair, by its place in ``keys``, and next word.
     """
     cuts = ranges.cut(keys)
-    ends = np.searchsorted(after, np.array(cuts, dtype=np.uint64) << np.uint64(32))
+    firsts = triple_keys(np.array(cuts), np.zeros(len(cuts)), vocabulary)
+    ends = np.searchsorted(after, firsts)
     for i, (a, b) in enumerate(pairwise(cuts)):
         if b > a:
-            yield i, slice(a, b), slice(ends[i], ends[i + 1]), np.uint64(a << 32)
+            yield i, slice(a, b), slice(ends[i], ends[i + 1]), firsts[i]
 
 
 _BLOCKS = {"file": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "after": pa.binary(), "after_counts": pa.binary()}
-#: Stands for the word after a text's last pair.
-_NONE = np.uint64(0xFFFFFFFF)
 
 
 def _store(folder: str, file: int, keys: np.ndarray, counts: np.ndarray) -> list[int]:
@@ -218,8 +209,8 @@ def _count(docs: DataFrame, found_in: Callable[[pa.Array], np.ndarray], folders:
         after, after_counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         if len(folders) > 1:
             more = found[1] != _NONE
-            after, after_counts = np.unique(place[more].astype(np.uint64) << np.uint64(32) | found[1][more], return_counts=True)
-        for i, x, y, less in _by_file(ranges[0], keys, after):
+            after, after_counts = np.unique(triple_keys(place[more], found[1][more], vocabulary), return_counts=True)
+        for i, x, y, less in _by_file(ranges[0], keys, after, vocabulary):
             yield i, _steps(keys[x]), _planes(counts[x].astype("<u4")), _steps(after[y] - less), _planes(after_counts[y].astype("<u4"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,8 +237,8 @@ def _count(docs: DataFrame, found_in: Callable[[pa.Array], np.ndarray], folders:
             if figures[0][0].bit_length() + vocabulary.bit_length() > 64:
                 raise ValueError("the numbers of a pair and a word have more than 64 bits")
             stored = _map(f"{folders[0]}/{file}.keys", "<u8")
-            after = [_walked(x.as_py()) for x in table["after"]]
-            triples = [triple_keys(np.searchsorted(stored, x)[y >> np.uint64(32)], y & _NONE, vocabulary) for x, y in zip(keys, after, strict=True)]
+            after = (triple_parts(_walked(x.as_py()), vocabulary) for x in table["after"])
+            triples = [triple_keys(np.searchsorted(stored, x)[pair], word, vocabulary) for x, (pair, word) in zip(keys, after, strict=True)]
             figures.append(_store(folders[1], file, np.concatenate(triples), np.concatenate([_joined(x.as_py(), "<u4") for x in table["after_counts"]])))
         return pa.table({"file": pa.array([file], pa.int32()), "figures": pa.array([figures], pa.list_(pa.list_(pa.int64())))})
 
@@ -337,17 +328,18 @@ class TrigramModel:
         numbers, hit = np.zeros((len(pairs), 5), dtype=np.int64), place >= 0
         if hit.any():
             numbers[hit] = np.column_stack([seen[hit], self.weights.find_in(file, place[hit]), self.after_pairs.find_in(file, place[hit])])
-        counts, context = np.zeros(len(after), dtype=np.int64), place[after >> np.uint64(32)]
+        pair, word = triple_parts(after, self.vocabulary)
+        counts, context = np.zeros(len(after), dtype=np.int64), place[pair]
         known = context >= 0
-        keys = triple_keys(context[known], after[known] & np.uint64(0xFFFFFFFF), self.vocabulary)
+        keys = triple_keys(context[known], word[known], self.vocabulary)
         counts[known] = self.triples.find_in(file, keys)[1]
         return numbers, counts
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Tokens, known tokens, and log10 probabilities by single words and by the model, per text."""
         hashes, starts = tokens_of(texts)
-        asked = Questions(self.words.find(hashes)[0], starts)
-        answers = [self.answer(i, asked.pairs[x], asked.after[y] - less) for i, x, y, less in _by_file(self.pairs, asked.pairs, asked.after)]
+        asked = Questions(self.words.find(hashes)[0], starts, self.vocabulary)
+        answers = [self.answer(i, asked.pairs[x], asked.after[y] - less) for i, x, y, less in _by_file(self.pairs, asked.pairs, asked.after, self.vocabulary)]
         return self.judge(asked, answers)
 
     def judge(self, asked: Questions, answers: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
@@ -378,18 +370,18 @@ class Questions:
     ``pairs`` has the keys of all different pairs of known words, ``after`` the different
     words after each (as in ``_by_file``), both in order.  ``pair_at`` and
     ``after_at`` have the places of each token's pair and triple there, or -1.
+    ``vocabulary`` is that of the model, which its keys depend on.
     """
 
-    def __init__(self, ids: np.ndarray, starts: np.ndarray):
+    def __init__(self, ids: np.ndarray, starts: np.ndarray, vocabulary: int = int(_NONE)):
         self.ids, self.starts = ids, starts
         before = _previous(ids, starts, ids[-1:])
         known = (before >= 0) & (ids >= 0)
         self.pair_at, self.after_at = np.full(len(ids), -1), np.full(len(ids), -1)
-        self.pairs, self.pair_at[known] = np.unique(pair_keys(before[known], ids[known]), return_inverse=True)
+        self.pairs, self.pair_at[known] = np.unique(pair_keys(before[known], ids[known], vocabulary), return_inverse=True)
         context = _previous(self.pair_at, starts, -1)
         known = (context >= 0) & (ids >= 0)
-        after = context[known].astype(np.uint64) << np.uint64(32) | ids[known].astype(np.uint64)
-        self.after, self.after_at[known] = np.unique(after, return_inverse=True)
+        self.after, self.after_at[known] = np.unique(triple_keys(context[known], ids[known], vocabulary), return_inverse=True)
 
 
 def _previous(values: np.ndarray, starts: np.ndarray, first: np.ndarray | int) -> np.ndarray:
@@ -414,16 +406,44 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, splits[1:], _END_WORD), splits[:-1] + np.arange(len(splits) - 1)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hashes of pairs of word numbers below 2**32, each different."""
-    return mix(first.astype(np.uint64) << np.uint64(32) | (second.astype(np.uint64) & np.uint64(0xFFFFFFFF)))
+def pair_keys(first: np.ndarray, second: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Hashes of pairs of word numbers, each different and below ``pair_range``.
+
+    Keys have no more bits than both numbers, so sorted ones lie close together and their distances are short.
+    """
+    bits = np.uint64(vocabulary.bit_length())
+    keys = first.astype(np.uint64) << bits | second.astype(np.uint64)
+    for factor in _FACTORS:
+        keys = (keys ^ keys >> bits) * np.uint64(factor) & np.uint64(pair_range(vocabulary) - 1)
+    return keys ^ keys >> bits
+
+
+def pair_words(keys: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of both words of each pair, from its key."""
+    bits = np.uint64(vocabulary.bit_length())
+    keys = keys ^ keys >> bits
+    for factor in reversed(_FACTORS):
+        keys = keys * np.uint64(pow(factor, -1, 1 << 64)) & np.uint64(pair_range(vocabulary) - 1)
+        keys ^= keys >> bits
+    return (keys >> bits).astype(np.int64), (keys & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+
+
+def pair_range(vocabulary: int) -> int:
+    """The number that all keys of pairs lie below."""
+    return 1 << 2 * vocabulary.bit_length()
 
 
 def triple_keys(pairs: np.ndarray, words: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Keys of a pair's place in its file and the next word's number, each different, in the order of the pairs."""
+    """Keys of a pair's place and the next word's number, each different, in the order of the pairs."""
     return pairs.astype(np.uint64) << np.uint64(vocabulary.bit_length()) | words.astype(np.uint64)
 
 
+def triple_parts(keys: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pair's place and the next word's number of each triple, from its key."""
+    bits = vocabulary.bit_length()
+    return (keys >> np.uint64(bits)).astype(np.int64), (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
 def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
     """Count all texts of ``docs`` and return the model, whose files stay in the shared folder.
 
@@ -434,10 +454,10 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
     ship_package(spark)
     folder = shared_path(new_folder(spark, "trigrams"))
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    even = np.array([(i << 64) // files for i in range(files)], dtype=np.uint64)
+    even = lambda end: np.array([i * end // files for i in range(files)], dtype=np.uint64)
     texts = docs.select(text_column)
 
-    (words,), of_words = _count(texts, lambda x: tokens_of(x)[0], [f"{folder}/words"], even)
+    (words,), of_words = _count(texts, lambda x: tokens_of(x)[0], [f"{folder}/words"], even(1 << 64))
     tokens, vocabulary = int(of_words[0][0]), sum(words.sizes)
     if vocabulary >= 1 << 32:
         raise ValueError("the vocabulary has more than 2**32 words")
@@ -447,9 +467,9 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
         ids = words.find(hashes)[0]
         after = np.roll(ids.astype(np.uint64), -1)
         after[begin - 1] = _NONE
-        return np.stack([pair_keys(_previous(ids, begin, ids[-1:]), ids), after])
+        return np.stack([pair_keys(_previous(ids, begin, ids[-1:]), ids, vocabulary), after])
 
-    (pairs, triples), figures = _count(texts, followed_pairs, [f"{folder}/pairs", f"{folder}/triples"], even, vocabulary)
+    (pairs, triples), figures = _count(texts, followed_pairs, [f"{folder}/pairs", f"{folder}/triples"], even(pair_range(vocabulary)), vocabulary)
     of_triples = figures[1][1:].tolist()
     after_pairs, weights, around = Rows(f"{folder}/after", pairs.starts, 3), Rows(f"{folder}/weights", pairs.starts, 1), Rows(f"{folder}/around", words.starts, 5)
 
@@ -460,11 +480,10 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
             if triples.sizes[file]:
                 keys, counts = triples.file(file)
                 level = np.minimum(counts.low, 3)
-                context = (keys >> np.uint64(vocabulary.bit_length())).astype(np.int64)
+                context, last = triple_parts(keys, vocabulary)
                 after_pairs.save(file, np.stack([np.bincount(context[level == k], minlength=pairs.sizes[file]) for k in (1, 2, 3)], axis=1))
-                middle = unmix(pairs.file(file)[0][context]) & np.uint64(0xFFFFFFFF)
-                last = keys & np.uint64((1 << vocabulary.bit_length()) - 1)
-                ends, n = np.unique(pair_keys(middle, last), return_counts=True)
+                middle = pair_words(pairs.file(file)[0][context], vocabulary)[1]
+                ends, n = np.unique(pair_keys(middle, last, vocabulary), return_counts=True)
                 found |= {i: (_steps(ends[a:b]), _planes(n[a:b].astype("<u4"))) for i, (a, b) in enumerate(pairwise(pairs.cut(ends))) if b > a}
             elif pairs.sizes[file]:
                 after_pairs.save(file, np.zeros((pairs.sizes[file], 3), dtype=np.int64))
@@ -479,8 +498,7 @@ def train(docs: DataFrame, text_column: str = "text") -> TrigramModel:
             weight = np.zeros(len(keys), dtype=np.int64)
             for ends, n in zip(table["ends"], table["n"], strict=True):
                 weight[pairs.find_in(file, _walked(ends.as_py()))[0]] += _joined(n.as_py(), "<u4")
-            both = unmix(keys)
-            first, second = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            first, second = pair_words(keys, vocabulary)
             # The end has the smallest hash, so its number is 0.
             begin = np.flatnonzero(first == 0)
             weight[begin] = counts.take(begin)
@@ -547,11 +565,11 @@ def score_texts(docs: DataFrame, model: TrigramModel, text_column: str = "text",
 
         def flush() -> pa.RecordBatch:
             lengths = np.concatenate([np.diff(starts, append=len(hashes)) for _, hashes, starts in waiting])
-            asked = Questions(model.words.find(np.concatenate([hashes for _, hashes, _ in waiting]))[0], np.cumsum(lengths) - lengths)
+            asked = Questions(model.words.find(np.concatenate([hashes for _, hashes, _ in waiting]))[0], np.cumsum(lengths) - lengths, model.vocabulary)
             words, lengths = _planes((asked.ids + 1).astype("<u4")), _planes(lengths.astype("<u8"))
             # The checksum keeps the texts of a repeated task apart from the answers to the first one, if they differ.
             batch = f"{task}-{n}-{crc32(words)}"
-            found = [(batch, i, _steps(asked.pairs[x]), _steps(asked.after[y] - less), None) for i, x, y, less in _by_file(model.pairs, asked.pairs, asked.after)]
+            found = [(batch, i, _steps(asked.pairs[x]), _steps(asked.after[y] - less), None) for i, x, y, less in _by_file(model.pairs, asked.pairs, asked.after, model.vocabulary)]
             return table([*found, (batch, (task + n) % files, words, lengths, _to_bytes(pa.Table.from_batches([x for x, _, _ in waiting])))])
 
         for batch in batches:
@@ -576,7 +594,7 @@ def score_texts(docs: DataFrame, model: TrigramModel, text_column: str = "text",
         parts = sorted(group.to_pylist(), key=lambda row: (row["rows"] is not None, row["file"]))
         own = parts.pop()
         lengths = _joined(own["second"], "<i8")
-        asked = Questions(_joined(own["first"], "<u4").astype(np.int64) - 1, np.cumsum(lengths) - lengths)
+        asked = Questions(_joined(own["first"], "<u4").astype(np.int64) - 1, np.cumsum(lengths) - lengths, model.vocabulary)
         scores = model.judge(asked, [(_joined(x["first"], "<i8").reshape(5, -1).T, _joined(x["second"], "<i8")) for x in parts])
         scored = pa.ipc.open_stream(own["rows"]).read_all()
         return pa.Table.from_arrays([*scored.columns, *(pa.array(scores[x]) for x in new)], [*kept, *new])

@@ -243,7 +243,7 @@ def test_scoring_reads_only_the_files_of_the_pairs_in_question(spark, odd_docs):
     rows = scored.collect()
     alone = model.score(pa.array([r.text for r in rows], pa.string()))
     assert len(rows) == odd_docs.count() and np.allclose([r.score for r in rows], alone["score"], atol=1e-9)
-    asked = ngram_model.Questions(np.arange(50), np.array([0]))
+    asked = ngram_model.Questions(np.arange(50), np.array([0]), model.vocabulary)
     for files in (model.pairs, model.triples, model.weights, model.after_pairs):
         files._open.clear()
     cuts = model.pairs.cut(asked.pairs)
@@ -251,6 +251,30 @@ def test_scoring_reads_only_the_files_of_the_pairs_in_question(spark, odd_docs):
     assert {i for files in (model.pairs, model.triples, model.weights, model.after_pairs) for i in files._open} <= {1}
 
 
+@pytest.mark.parametrize("vocabulary", [1, 2, 1000, 1 << 20, (1 << 32) - 1])
+def test_pair_keys_are_short_and_evenly_spread(vocabulary):
+    rng = np.random.default_rng(5)
+    # The first words repeat, as frequent words do.
+    first, second = rng.integers(0, min(vocabulary, 20), 40_000), rng.integers(0, vocabulary, 40_000)
+    keys = ngram_model.pair_keys(first, second, vocabulary)
+    end = ngram_model.pair_range(vocabulary)
+    assert end == 4 ** vocabulary.bit_length() and int(keys.max()) < end
+    back = ngram_model.pair_words(keys, vocabulary)
+    assert (back[0] == first).all() and (back[1] == second).all()
+    if vocabulary >= 1000:
+        parts = np.bincount((np.unique(keys) / (end / 8)).astype(int), minlength=8)
+        assert parts.max() < 1.2 * parts.min()
+
+
+def test_questions_take_few_bytes(spark):
+    words = [f"w{i}" for i in range(2000)]
+    model = ngram_model.train(spark.createDataFrame([(" ".join(words),)], "text string"))
+    ids = np.random.default_rng(6).integers(0, model.vocabulary, 50_000)
+    asked = ngram_model.Questions(ids, np.array([0]), model.vocabulary)
+    assert len(ngram_model._steps(asked.pairs)) < 2.5 * len(asked.pairs)
+    assert len(ngram_model._steps(asked.after)) < 2.5 * len(asked.after)
+
+
 def kneser_ney(texts: list[list[str]], context: list[str], word: str) -> float:
     """The chance of a word by the definition, from lists of all n-grams."""
     lines = [["</s>", *t, "</s>"] for t in texts]
