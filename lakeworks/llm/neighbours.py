nearest_vectors: rank the queries of a leaf together

Symptom: Finding nearest vectors takes far more CPU time than its distances need.
Evidence: The largest stage ranks the vectors of each leaf for every query that visits it. It did so in a Python loop, with some ten small NumPy calls and new tuples for each query and leaf.
Fix: One matrix product scores all vectors of a leaf for many queries and picks the candidates. Only their cosines are summed term by term as before, so scores, ties and repeated ids come out the same. The number of scores held at a time is bounded.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 274 -> 218 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 4081 -> 2158 s, shuffle 5.89 -> 5.89 GB, spill 5.41 -> 5.50 GB, read 1.96 -> 1.96 GB, longest task 97 -> 59 s, peak JVM execution memory of a task 1276 -> 1276 MB; with hot keys, at 0.6 GB of input CPU 216 -> 222 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -35,6 +35,8 @@ MEASURED_QUERIES = 150
 SAMPLE_ROWS = 50_000
 #: Vectors or queries of one leaf that meet in a task.
 BLOCK_ROWS = 20_000
+#: Scores of queries with all vectors of their block that a task holds at a time.
+SCORES = 100_000
 
 
 @dataclass
@@ -121,6 +123,30 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def best_of(questions: np.ndarray, own: np.ndarray, vectors: np.ndarray, places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best ids for each question: the question, the id's place and the cosine of each, best first.
+
+    ``places`` has the place of each vector's id, in order, and ``own`` that of each question's
+    own id, which does not count (-1 if it has none).  A matrix product, which may round
+    equal vectors differently, picks the candidates; only theirs are the exact cosines.
+    """
+    rough = questions @ vectors.T
+    rough[own[:, None] == places] = -np.inf
+    by_id = np.maximum.reduceat(rough, np.flatnonzero(np.diff(places, prepend=-1)), axis=1)
+    least = np.partition(by_id, -k, axis=1)[:, -k:].min(axis=1, keepdims=True) if by_id.shape[1] > k else -np.inf
+    rounding = 4 * vectors.shape[1] * np.finfo(float).eps
+    at, row = np.nonzero((rough >= least - rounding) & (rough > -np.inf))
+    score = np.zeros(len(at))
+    for i in range(0, len(at), 2000):
+        part = slice(i, i + 2000)
+        score[part] = (vectors[row[part]] * questions[at[part]]).sum(axis=1)
+    place = places[row]
+    first = np.flatnonzero(np.diff(at, prepend=-1) | np.diff(place, prepend=-1))
+    at, place, score = at[first], place[first], np.maximum.reduceat(score, first) if len(first) else score
+    order = np.lexsort((place, -score, at))[np.arange(len(at)) - np.searchsorted(at, at) < k]
+    return at[order], place[order], score[order]
+
+
 def nearest(rows: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest other rows found for each query row, by cosine.
 
@@ -179,20 +205,19 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec
     block = F.when(F.col("query"), F.struct(F.col("other").alias("r"), F.col("own").alias("q"))).otherwise(F.struct(F.col("own").alias("r"), F.col("other").alias("q")))
 
     def rank(table: pa.Table) -> pa.Table:
-        asked = table.filter(table["query"])
-        there = table.filter(pc.invert(table["query"])).sort_by("id")
-        found = []
+        asked = table.filter(table["query"]).combine_chunks()
+        there = table.filter(pc.invert(table["query"])).sort_by("id").combine_chunks()
+        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
         if len(asked) and len(there):
-            ids, first = np.unique(there["id"].to_numpy(), return_index=True)
+            _, first, places = np.unique(there["id"].to_numpy(), return_index=True, return_inverse=True)
+            own = pc.fill_null(pc.index_in(asked["id"], there["id"].take(first).combine_chunks()), -1).to_numpy()
             vectors, questions = (_unit(_matrix(x["vector"].combine_chunks())) for x in (there, asked))
-            for question, own_id in zip(questions, asked["id"].to_pylist(), strict=True):
-                score = np.maximum.reduceat((vectors * question).sum(axis=1), first)
-                score[ids == own_id] = -np.inf
-                best = np.flatnonzero(score >= np.partition(score, -k)[-k]) if len(score) > k else np.arange(len(score))
-                best = best[np.argsort(-score[best], kind="stable")][:k]
-                found += [(own_id, ids[j], score[j]) for j in best if score[j] > -np.inf]
-        columns = list(zip(*found, strict=True)) or [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], table.schema.field("id").type), "id": pa.array(columns[1], table.schema.field("id").type), "score": pa.array(columns[2], pa.float64())})
+            some = max(1, SCORES // len(vectors))
+            for i in range(0, len(questions), some):
+                at, place, score = best_of(questions[i : i + some], own[i : i + some], vectors, places, k)
+                found.append((at + i, first[place], score))
+        at, row, score = map(np.concatenate, zip(*found, strict=True))
+        return pa.table({"query_id": asked["id"].take(at), "id": there["id"].take(row), "score": score})
 
     grouped = dealt.withColumn("block", block).select("leaf", "block", "id", "vector", "query").groupBy("leaf", "block")
     found = grouped.applyInArrow(rank, f"query_id {key}, id {key}, score double").groupBy("query_id", "id").agg(F.max("score").alias("score"))

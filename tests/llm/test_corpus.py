@@ -153,6 +153,24 @@ def test_nearest_equal_brute_force(spark):
     assert hits >= 36
 
 
+@pytest.mark.parametrize("k", [1, 5, 40])
+def test_best_of_many_questions_equals_one_by_one(k):
+    rng = np.random.default_rng(8)
+    vectors = neighbours._unit(rng.standard_normal((300, 16)))
+    vectors[100:180] = vectors[7]
+    questions = vectors[[7, 120, 3, 299, 50]]
+    for places in (np.arange(300), np.arange(300) // 3, np.zeros(300, dtype=np.int64), np.arange(300) // 100):
+        own = np.append(places[[7, 120, 3, 299]], -1)
+        at, place, score = neighbours.best_of(questions, own, vectors, places, k)
+        expected = []
+        for i, question in enumerate(questions):
+            scores = {}
+            for x, s in zip(places.tolist(), (vectors * question).sum(axis=1).tolist(), strict=True):
+                scores[x] = max(s, scores.get(x, -2.0))
+            expected += [(i, x, s) for x, s in sorted(scores.items(), key=lambda x: (-x[1], x[0])) if x != own[i]][:k]
+        assert list(zip(at.tolist(), place.tolist(), score.tolist(), strict=True)) == expected
+
+
 def test_rare_vectors_among_copies_have_all_neighbours(spark):
     rng = np.random.default_rng(2)
     groups = rng.standard_normal((6, 8)).astype("float32")
