pixels_to_images: gather pixels into lists before the shuffle

Symptom: Putting images together from their pixels spills to disk.
Evidence: Spark's list aggregate sorts all remaining rows of a task once it has met 128 images. A task then held and sorted one row of several columns for every pixel.
Fix: Pixels are joined into one list per image and Arrow batch as they come, so tasks hold a batch at a time before the shuffle and sort a few rows per image after it. Each image is then put in order on its own. Null colours, repeated pixels, null ids and too large images behave as before.
Effect: at 1 GB of input CPU 501 -> 464 s, shuffle 0.71 -> 0.71 GB, spill 1.38 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 0 -> 101 MB; at 6 GB of input CPU 1501 -> 1665 s, shuffle 4.30 -> 4.30 GB, spill 8.62 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 58 -> 65 s, peak JVM execution memory of a task 0 -> 101 MB; with hot keys, at 1 GB of input CPU 484 -> 454 s, shuffle 0.71 -> 0.71 GB, spill 1.38 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 0 -> 101 MB.

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from lakeworks.operators import kernels
 from lakeworks.session import ship_package
@@ -165,22 +165,35 @@ def to_pixels(images: DataFrame) -> DataFrame:
 def to_images(pixels: DataFrame) -> DataFrame:
     """Pixel table back to one row-major RGB array per image.
 
-    A pixel travels as one number, its position above its colours, so the pixels of an
-    image take eight bytes each in the shuffle and sort as plain numbers.  Images with
-    2**19 or more pixels on a side raise an error.
+    A pixel travels as one number, its position above its colours.  Pixels are gathered
+    into one list per image and Arrow batch before the shuffle, so tasks exchange and
+    sort a few rows for each image instead of one for each pixel.  Images with 2**19 or
+    more pixels on a side raise an error.
     """
-    side = lambda c: F.when(F.col(c) < 1 << 19, F.col(c)).otherwise(F.raise_error(F.lit("the image is too large for one array")))
+    ship_package(pixels.sparkSession)
+    side = lambda c: F.when(F.col(c) < 1 << 19, F.col(c)).otherwise(F.raise_error(F.lit("the image is too large for one array"))).cast("int")
     packed = F.lit(0).cast("long")
     for column, bits in (("y", 20), ("x", 20), ("r", 8), ("g", 8), ("b", 8)):
         packed = F.shiftleft(packed, bits).bitwiseOR(F.col(column).cast("long"))
-    grouped = pixels.groupBy("image_id").agg(
-        (F.max(side("y")) + 1).cast("int").alias("height"),
-        (F.max(side("x")) + 1).cast("int").alias("width"),
-        F.sort_array(F.collect_list(packed)).alias("_px"),
+    key = StructField("image_id", pixels.schema["image_id"].dataType)
+    integer, gathered = IntegerType(), ["image_id", "y_max", "x_max", "px_list"]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            images = pa.Table.from_batches([batch]).group_by("image_id", use_threads=False)
+            yield from images.aggregate([("y", "max"), ("x", "max"), ("px", "list")]).select(gathered).to_batches()
+
+    def assemble(parts: pa.Table) -> pa.Table:
+        px = np.sort(pc.drop_null(pc.list_flatten(parts["px_list"])).to_numpy()).astype(np.int32)
+        colours = (np.stack([px >> 16, px >> 8, px], axis=1) & 255).ravel()
+        height, width = (pa.array([pc.max(parts[c]).as_py() + 1], pa.int32()) for c in ("y_max", "x_max"))
+        return pa.table([parts["image_id"][:1], height, width, pa.array([colours], pa.list_(pa.int32()))], ["image_id", "height", "width", "pixels"])
+
+    rows = pixels.select("image_id", side("y").alias("y"), side("x").alias("x"), packed.alias("px"))
+    lists = rows.mapInArrow(gather, StructType([key, StructField("y_max", integer), StructField("x_max", integer), StructField("px_list", ArrayType(LongType()))]))
+    return lists.groupBy("image_id").applyInArrow(
+        assemble, StructType([key, StructField("height", integer), StructField("width", integer), StructField("pixels", ArrayType(integer))])
     )
-    colour = lambda p, shift: F.shiftright(p, shift).bitwiseAND(F.lit(255)).cast("int")
-    flat = F.flatten(F.transform("_px", lambda p: F.array(colour(p, 16), colour(p, 8), colour(p, 0))))
-    return grouped.select("image_id", "height", "width", flat.alias("pixels"))
 
 
 def normalize_pixels(images: DataFrame, keep_channel: int | None = None) -> DataFrame:

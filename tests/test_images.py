@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators import kernels
-from lakeworks.operators.imaging import PART_BYTES, PART_IMAGES, convolve, few_images, map_images
+from lakeworks.operators.imaging import PART_BYTES, PART_IMAGES, convolve, few_images, map_images, to_images
 from lakeworks.plans import edges, images
 
 
@@ -75,6 +75,38 @@ def test_pixel_round_trip_equals_decoded(spark, odd):
     assert decoded.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(decoded).count() == 0
 
 
+PIXELS = "image_id long, y int, x int, r int, g int, b int"
+
+
+def test_reassembly_of_odd_pixel_tables(spark):
+    pixels = [
+        *((7, y, x, y, x, 255) for y in range(150) for x in range(100)),
+        *[(1, 0, 1, 4, 5, 6), (1, 0, 0, 1, 2, 3)],
+        *[(2, 0, 0, 9, 8, 7)] * 2,
+        *[(None, 0, 0, 1, 1, 1), (None, 1, 0, 2, 2, 2)],
+        # A pixel without a colour counts for the size only.
+        *[(3, 4, 5, None, 1, 1), (4, 0, 0, 5, 6, 7), (4, 2, 0, 1, None, 1)],
+    ]
+    rebuilt = {r.image_id: (r.height, r.width, r.pixels) for r in to_images(spark.createDataFrame(pixels, PIXELS).repartition(5)).collect()}
+    assert rebuilt.pop(7) == (150, 100, [v for y in range(150) for x in range(100) for v in (y, x, 255)])
+    assert rebuilt == {
+        1: (1, 2, [1, 2, 3, 4, 5, 6]),
+        2: (1, 1, [9, 8, 7] * 2),
+        None: (2, 1, [1, 1, 1, 2, 2, 2]),
+        3: (5, 6, []),
+        4: (3, 1, [5, 6, 7]),
+    }
+    assert to_images(spark.createDataFrame([], PIXELS)).count() == 0
+    with pytest.raises(Exception, match="too large"):
+        to_images(spark.createDataFrame([(1, 1 << 19, 0, 1, 1, 1)], PIXELS)).collect()
+
+
+def test_reassembly_sorts_no_single_pixels(spark, odd):
+    plan = images.pixels_to_images(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    below_shuffle = plan.split("Exchange", 1)[1]
+    assert "MapInArrow gather" in below_shuffle and "Sort" not in below_shuffle and "Aggregate" not in plan
+
+
 def test_decode_reorders_bgr_and_quarantines(spark, odd):
     raw = spark.read.parquet(f"{odd}/images.parquet")
     decoded = images.decode_images(spark, odd)
